@@ -219,14 +219,15 @@ def telemetry_index_categories(spark: SparkSession, base: str) -> DataFrame:
 class PreparedTable:
     """The model-ready table and the plan learned to build it.
 
-    Screening verdicts and keep-sets are learned from `stats_source` (the raw table by
-    default, as the original cleaner did; pass the repaired table for the alternative).
-    Both are small: one row per feature, and the kept levels. The repairs are applied, kept
+    Screening verdicts and keep-sets are learned from the raw table by default
+    (`stats_on='raw'`), or after the repairs (`'repaired'`). Both are small: one row per
+    feature, and the kept levels. With `repair=True` the two repairs are applied to the rows
+    before the keep-sets are; with `repair=False` raw values are recoded as they are. Kept
     categoricals are collapsed to text, and rows with a NULL or NaN label or kept numeric are
     dropped. Column order: categoricals, numerics, label.
     """
 
-    def __init__(self, raw: DataFrame, stats_on: str = "raw"):
+    def __init__(self, raw: DataFrame, stats_on: str = "raw", repair_rows: bool = True):
         if stats_on not in ("raw", "repaired"):
             raise ValueError("stats_on must be 'raw' or 'repaired'")
         repaired = repair(raw)
@@ -239,7 +240,7 @@ class PreparedTable:
             self.categorical = [c for c in CATEGORICAL if c in kept]
             self.numeric = [c for c in NUMERIC if c in kept]
             keep = profile.keep_sets().select("column", "value")
-            collapsed = collapse(repaired, keep, self.categorical)
+            collapsed = collapse(repaired if repair_rows else raw, keep, self.categorical)
         finally:
             profile.release()
         cols = self.categorical + self.numeric + [LABEL]
@@ -282,11 +283,11 @@ def telemetry_prepared_shape(spark: SparkSession, base: str, output: str | None
 
 
 def prepared_class_balance(spark: SparkSession, base: str) -> DataFrame:
-    return rates.class_balance(PreparedTable(load(spark, base)).table, LABEL)
+    return rates.class_balance(PreparedTable(load(spark, base), repair_rows=False).table, LABEL)
 
 
 def prepared_target_rate(spark: SparkSession, base: str) -> DataFrame:
-    prepared = PreparedTable(load(spark, base))
+    prepared = PreparedTable(load(spark, base), repair_rows=False)
     cols = [c for c in presets.TARGET_RATE_COLUMNS if c in prepared.categorical]
     if not cols:
         return spark.createDataFrame([], "column string, value string, n bigint, rate double")
@@ -295,7 +296,7 @@ def prepared_target_rate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def prepared_target_rate_pivot(spark: SparkSession, base: str) -> DataFrame:
-    prepared = PreparedTable(load(spark, base))
+    prepared = PreparedTable(load(spark, base), repair_rows=False)
     pairs = [(a, b) for a, b in presets.TARGET_RATE_PAIRS if a in prepared.categorical and b in prepared.categorical]
     if not pairs:
         return spark.createDataFrame([], "pair string, row_value string, col_value string, n bigint, rate double")
