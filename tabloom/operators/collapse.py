@@ -27,10 +27,10 @@ def collapse(
     columns pass through unchanged and keep their position.
     """
     keep = keep.select("column", "value").filter(F.col("column").isin(*columns))
-    size = keep.count()
-    if size <= max_literal:
+    rows = keep.limit(max_literal + 1).collect()
+    if len(rows) <= max_literal:
         levels: dict[str, list[str]] = defaultdict(list)
-        for row in keep.collect():
+        for row in rows:
             levels[row["column"]].append(row["value"])
         out = []
         for name in df.columns:

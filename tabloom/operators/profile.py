@@ -98,16 +98,18 @@ def cumulative_share(counts: DataFrame) -> DataFrame:
 def approx_level_stats(df: DataFrame, columns: list[str], rsd: float = 0.02) -> DataFrame:
     """Per column: approx_levels, a HyperLogLog++ estimate of distinct values plus one for NULL.
 
-    One aggregate, no shuffle of rows: each task keeps a fixed-size sketch per column.
+    The columns are stacked and grouped by column name, so each task keeps one fixed-size
+    sketch per column and the shuffle carries one sketch per column and task, whatever the
+    number of rows or levels. (One wide aggregate with a sketch per column would give the
+    generated code tens of thousands of buffer fields.)
     """
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for c in columns:
-        aggs.append(
-            (F.approx_count_distinct(F.col(c), rsd) + F.max(F.col(c).isNull().cast("int"))).alias(c)
-        )
-    wide = df.agg(*aggs)
-    long = wide.unpivot(["__rows"], columns, "column", "approx_levels")
-    return long.select("column", F.col("approx_levels").cast("bigint"), F.col("__rows").alias("n_rows"))
+    stacked = stacked_text(df, columns)
+    return stacked.groupBy("column").agg(
+        (F.approx_count_distinct("value", rsd) + F.max(F.col("value").isNull().cast("int")))
+        .cast("bigint")
+        .alias("approx_levels"),
+        F.count(F.lit(1)).alias("n_rows"),
+    )
 
 
 def missing_counts(stacked: DataFrame, tokens: list[str]) -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tabloom import presets
 from tabloom.functions.numbers import rounded_ratio
-from tabloom.operators.profile import cumulative_counts, level_stats, null_counts, value_counts
+from tabloom.operators.profile import cumulative_counts, level_stats
 
 ROLE_CATEGORICAL = "categorical"
 ROLE_NUMERIC = "numeric"
@@ -132,28 +132,40 @@ def keep_sets(
 class ScreeningProfile:
     """Statistics of a table that screening and collapse are learned from.
 
-    Holds the lazily built `value_counts` of the categorical columns and the `null_counts`
-    of every feature. `persist()` keeps the value counts for jobs that read them several
-    times; `release()` frees them.
+    One scan and one shuffle build everything: the categorical columns are stacked as text,
+    the other features as a NULL / non-NULL indicator, and one `groupBy(column, value)`
+    counts rows. From that table come the categorical `counts` (value_counts) and the
+    `nulls` of every feature. `materialize()` checkpoints it to the session's shared folder,
+    so the several derived steps (verdicts, kept columns, cumulative counts) read the small
+    counts table instead of rescanning the source, and a lost executor cannot undo it.
     """
 
     def __init__(self, df: DataFrame, categorical: list[str], features: list[str]):
         self.categorical = list(categorical)
         self.features = list(features)
-        self.counts = value_counts(df, self.categorical)
-        self.nulls = null_counts(df, self.features)
-        self._persisted = False
-
-    def persist(self) -> "ScreeningProfile":
-        self.counts = self.counts.persist()
-        self._persisted = True
+        others = [c for c in self.features if c not in self.categorical]
+        cols = [F.col(c).cast("string").alias(c) for c in self.categorical]
+        cols += [F.when(F.col(c).isNotNull(), F.lit("")).alias(c) for c in others]
+        names = self.categorical + others
+        stacked = df.select(*cols).unpivot([], names, "column", "value")
+        self._all = stacked.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+        self._derive()
+
+    def _derive(self) -> None:
+        self.counts = self._all.filter(F.col("column").isin(*self.categorical))
+        self.nulls = self._all.filter(F.col("column").isin(*self.features)).groupBy("column").agg(
+            F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("n_null"),
+            F.sum("n").alias("n_rows"),
+        )
+
+    def materialize(self) -> "ScreeningProfile":
+        from tabloom.session import shared_dir
+
+        shared_dir(self._all.sparkSession)
+        self._all = self._all.checkpoint(eager=True)
+        self._derive()
         return self
 
-    def release(self) -> None:
-        if self._persisted:
-            self.counts.unpersist()
-            self._persisted = False
-
     def stats(self) -> DataFrame:
         return level_stats(self.counts)
 

@@ -117,23 +117,23 @@ def telemetry_screen_diffuse(spark: SparkSession, base: str) -> DataFrame:
 
 def telemetry_screen_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """One verdict per feature: sparse, id_like, dominant, diffuse or kept (raw statistics)."""
-    return screen.ScreeningProfile(load(spark, base), CATEGORICAL, FEATURES).verdicts()
+    return screen.ScreeningProfile(load(spark, base), CATEGORICAL, FEATURES).materialize().verdicts()
 
 
 def telemetry_keep_sets(spark: SparkSession, base: str) -> DataFrame:
     """Kept levels of every categorical column that passes screening (raw statistics)."""
-    return screen.ScreeningProfile(load(spark, base), CATEGORICAL, FEATURES).keep_sets()
+    return screen.ScreeningProfile(load(spark, base), CATEGORICAL, FEATURES).materialize().keep_sets()
 
 
 def telemetry_keep_sets_repaired(spark: SparkSession, base: str) -> DataFrame:
     """Keep-sets learned after the two repairs instead of from the raw table."""
-    return screen.ScreeningProfile(repair(load(spark, base)), CATEGORICAL, FEATURES).keep_sets()
+    return screen.ScreeningProfile(repair(load(spark, base)), CATEGORICAL, FEATURES).materialize().keep_sets()
 
 
 def telemetry_collapsed_level_counts(spark: SparkSession, base: str) -> DataFrame:
     """Kept levels per surviving column, and its levels after collapse (one more if any row
     falls into the catch-all). Computed from the counts alone, without another scan."""
-    profile = screen.ScreeningProfile(load(spark, base), CATEGORICAL, FEATURES)
+    profile = screen.ScreeningProfile(load(spark, base), CATEGORICAL, FEATURES).materialize()
     kept = profile.kept_categoricals()
     keep = profile.keep_sets().groupBy("column").agg(
         F.count(F.lit(1)).alias("n_kept"), F.sum("n").alias("kept_rows")
@@ -232,17 +232,14 @@ class PreparedTable:
             raise ValueError("stats_on must be 'raw' or 'repaired'")
         repaired = repair(raw)
         source = raw if stats_on == "raw" else repaired
-        profile = screen.ScreeningProfile(source, CATEGORICAL, FEATURES).persist()
-        try:
-            verdict_rows = profile.verdicts().collect()
-            kept = {r["column"] for r in verdict_rows if r["verdict"] == screen.VERDICT_KEPT}
-            self.verdicts = {r["column"]: r["verdict"] for r in verdict_rows}
-            self.categorical = [c for c in CATEGORICAL if c in kept]
-            self.numeric = [c for c in NUMERIC if c in kept]
-            keep = profile.keep_sets().select("column", "value")
-            collapsed = collapse(repaired if repair_rows else raw, keep, self.categorical)
-        finally:
-            profile.release()
+        profile = screen.ScreeningProfile(source, CATEGORICAL, FEATURES).materialize()
+        verdict_rows = profile.verdicts().collect()
+        kept = {r["column"] for r in verdict_rows if r["verdict"] == screen.VERDICT_KEPT}
+        self.verdicts = {r["column"]: r["verdict"] for r in verdict_rows}
+        self.categorical = [c for c in CATEGORICAL if c in kept]
+        self.numeric = [c for c in NUMERIC if c in kept]
+        keep = profile.keep_sets().select("column", "value")
+        collapsed = collapse(repaired if repair_rows else raw, keep, self.categorical)
         cols = self.categorical + self.numeric + [LABEL]
         table = collapsed.select(*cols)
         self.table = table.dropna(how="any", subset=self.numeric + [LABEL])

@@ -11,9 +11,21 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Load a stored table with its own types."""
-    return spark.read.parquet(table_path(base, name))
+def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -> DataFrame:
+    """Load a stored table with its own types.
+
+    A Parquet file splits only at row groups, so a small table written as one row group
+    scans in a single task. With `spread`, such a scan (fewer splits than the session has
+    cores) is dealt round-robin over the cores once, so the CPU-heavy steps after it (stacking
+    dozens of columns, regex parsing, model fitting) run in parallel. A large table already
+    has many splits and is left as it is: no shuffle is added at scale.
+    """
+    df = spark.read.parquet(table_path(base, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
