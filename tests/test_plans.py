@@ -23,8 +23,8 @@ def test_no_python_udfs_in_line_parsing(spark, data_dir):
 
 
 def test_listing_cleaner_does_not_shuffle(spark, data_dir):
-    base = os.path.join(data_dir, "sf0.001")
-    assert "Exchange" not in plan(listing.cleaned_table(listing.load_lines(spark, base)))
+    lines = spark.read.parquet(os.path.join(data_dir, "sf0.001", "listing_lines.parquet"))
+    assert "Exchange" not in plan(listing.cleaned_table(lines))
 
 
 def test_value_counts_is_one_shuffle_and_partition_independent(spark, data_dir):
