@@ -31,6 +31,11 @@ def load(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "telemetry")
 
 
+def screening_profile(df: DataFrame) -> screen.ScreeningProfile:
+    """The screening statistics of a telemetry table, counted in one scan and checkpointed."""
+    return screen.ScreeningProfile(df, CATEGORICAL, FEATURES).materialize()
+
+
 def repair(df: DataFrame) -> DataFrame:
     """Fill missing protection state with 0 and map smart_screen spellings to canonical values.
 
@@ -117,23 +122,23 @@ def telemetry_screen_diffuse(spark: SparkSession, base: str) -> DataFrame:
 
 def telemetry_screen_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """One verdict per feature: sparse, id_like, dominant, diffuse or kept (raw statistics)."""
-    return screen.ScreeningProfile(load(spark, base), CATEGORICAL, FEATURES).materialize().verdicts()
+    return screening_profile(load(spark, base)).verdicts()
 
 
 def telemetry_keep_sets(spark: SparkSession, base: str) -> DataFrame:
     """Kept levels of every categorical column that passes screening (raw statistics)."""
-    return screen.ScreeningProfile(load(spark, base), CATEGORICAL, FEATURES).materialize().keep_sets()
+    return screening_profile(load(spark, base)).keep_sets()
 
 
 def telemetry_keep_sets_repaired(spark: SparkSession, base: str) -> DataFrame:
     """Keep-sets learned after the two repairs instead of from the raw table."""
-    return screen.ScreeningProfile(repair(load(spark, base)), CATEGORICAL, FEATURES).materialize().keep_sets()
+    return screening_profile(repair(load(spark, base))).keep_sets()
 
 
 def telemetry_collapsed_level_counts(spark: SparkSession, base: str) -> DataFrame:
     """Kept levels per surviving column, and its levels after collapse (one more if any row
     falls into the catch-all). Computed from the counts alone, without another scan."""
-    profile = screen.ScreeningProfile(load(spark, base), CATEGORICAL, FEATURES).materialize()
+    profile = screening_profile(load(spark, base))
     kept = profile.kept_categoricals()
     keep = profile.keep_sets().groupBy("column").agg(
         F.count(F.lit(1)).alias("n_kept"), F.sum("n").alias("kept_rows")
@@ -232,7 +237,7 @@ class PreparedTable:
             raise ValueError("stats_on must be 'raw' or 'repaired'")
         repaired = repair(raw)
         source = raw if stats_on == "raw" else repaired
-        profile = screen.ScreeningProfile(source, CATEGORICAL, FEATURES).materialize()
+        profile = screening_profile(source)
         verdict_rows = profile.verdicts().collect()
         kept = {r["column"] for r in verdict_rows if r["verdict"] == screen.VERDICT_KEPT}
         self.verdicts = {r["column"]: r["verdict"] for r in verdict_rows}
