@@ -10,7 +10,7 @@ columns costs one scan and one shuffle, not 74 of each.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabloom.functions.numbers import rounded_ratio
@@ -110,9 +110,3 @@ def approx_level_stats(df: DataFrame, columns: list[str], rsd: float = 0.02) ->
         .alias("approx_levels"),
         F.count(F.lit(1)).alias("n_rows"),
     )
-
-
-def missing_counts(stacked: DataFrame, tokens: list[str]) -> Column:
-    """Aggregate expression: rows whose value is NULL or exactly one of the tokens."""
-    v = F.col("value")
-    return F.count_if(v.isNull() | v.isin(*tokens))

@@ -14,10 +14,6 @@ _NUMS = presets.TELEMETRY_NUMERIC
 _ALL = presets.TELEMETRY_NAMES
 
 
-def _q(name: str) -> str:
-    return f'"{name}"'
-
-
 def _in_list(values: list[str]) -> str:
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
 
