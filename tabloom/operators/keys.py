@@ -24,3 +24,8 @@ def first_per_key(df: DataFrame, key: str, order_by: str) -> DataFrame:
     row = F.struct(*[F.col(c) for c in others])
     first = df.groupBy(key).agg(F.min_by(row, F.col(order_by)).alias("__row"))
     return first.select(key, *[F.col(f"__row.{c}").alias(c) for c in others])
+
+
+def sum_by_key(df: DataFrame, key: str, value: str, name: str = "n") -> DataFrame:
+    """Sum of `value` per exact (case-sensitive) `key`; partial sums are combined map-side."""
+    return df.groupBy(key).agg(F.sum(value).alias(name))

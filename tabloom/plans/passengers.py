@@ -16,7 +16,7 @@ from tabloom.functions.numbers import plain_integer, plain_number
 from tabloom.operators.keys import first_per_key, semi_join_keys
 from tabloom.session import new_output_dir
 from tabloom.sources.sinks import tab_joined, write_text
-from tabloom.sources.tables import read_table, split_literal
+from tabloom.sources.tables import read_table, select_positions, split_literal
 
 HEADER = presets.PASSENGER_HEADER
 
@@ -48,10 +48,7 @@ def clean_keys(keys: DataFrame) -> DataFrame:
 
 def passenger_select_columns(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Fields 0, 1, 9 and 11 of every raw line ('' past the end), written tab-separated."""
-    parts = split_literal(F.col("line"), ",")
-    cut = load_lines(spark, base).select(
-        "line_id", *[F.coalesce(F.get(parts, i), F.lit("")).alias(f"f{i}") for i in (0, 1, 9, 11)]
-    )
+    cut = select_positions(load_lines(spark, base), [0, 1, 9, 11], ",", keep=["line_id"])
     path = output or new_output_dir(spark, "passenger_columns")
     write_text(cut, path, tab_joined("f0", "f1", "f9", "f11"))
     return cut

@@ -251,9 +251,11 @@ class PreparedTable:
         self.n_columns = len(cols)
 
     def roles(self, spark: SparkSession) -> DataFrame:
-        rows = [(c, "categorical") for c in self.categorical] + [(c, "numeric") for c in self.numeric]
-        rows.append((LABEL, "label"))
-        return spark.createDataFrame(rows, "column string, role string")
+        """(position, column, role) of the table's columns, in table order."""
+        roles = [(c, "categorical") for c in self.categorical] + [(c, "numeric") for c in self.numeric]
+        roles.append((LABEL, "label"))
+        rows = [(i, c, r) for i, (c, r) in enumerate(roles)]
+        return spark.createDataFrame(rows, "position int, column string, role string")
 
 
 def telemetry_prepare_training_table(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
@@ -303,3 +305,9 @@ def prepared_target_rate_pivot(spark: SparkSession, base: str) -> DataFrame:
     if not pairs:
         return spark.createDataFrame([], "pair string, row_value string, col_value string, n bigint, rate double")
     return pivots(prepared.table, pairs)
+
+
+def telemetry_prepared_roles(spark: SparkSession, base: str) -> DataFrame:
+    """The column roles of the model-ready table: each surviving feature with its role
+    (categorical or numeric) and the label, in table order, with its position."""
+    return PreparedTable(load(spark, base)).roles(spark)

@@ -237,7 +237,19 @@ SELECT (SELECT count(*) FROM telemetry)::BIGINT AS n_rows_raw,
        ((SELECT count(*) FROM verdicts WHERE verdict = 'kept') + 1)::INTEGER AS n_columns,
        (SELECT count(*) FROM telemetry WHERE {_PREPARED_FILTER})::BIGINT AS n_rows"""
 
+_ORDER = ", ".join(
+    f"('{c}', {i}, '{'categorical' if c in _CATS else 'numeric'}')" for i, c in enumerate(_CATS + _NUMS)
+)
+
+TELEMETRY_PREPARED_ROLES_SQL = f"""WITH {_RAW},
+roles AS (SELECT * FROM (VALUES {_ORDER}) AS t("column", idx, role))
+SELECT (row_number() OVER (ORDER BY idx) - 1)::INTEGER AS position, "column", role
+FROM roles WHERE "column" IN (SELECT "column" FROM verdicts WHERE verdict = 'kept')
+UNION ALL
+SELECT (SELECT count(*) FROM verdicts WHERE verdict = 'kept')::INTEGER, 'has_detections', 'label'"""
+
 QUERIES = {
+    "telemetry_prepared_roles": TELEMETRY_PREPARED_ROLES_SQL,
     "telemetry_shape": TELEMETRY_SHAPE_SQL,
     "telemetry_class_balance": TELEMETRY_CLASS_BALANCE_SQL,
     "telemetry_null_ratios": TELEMETRY_NULL_RATIOS_SQL,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabloom.operators.keys import sum_by_key
 from tabloom.operators.rank import row_number_within
 from tabloom.session import new_output_dir
 from tabloom.sources.sinks import tab_joined, write_text
@@ -25,9 +26,8 @@ def words(line: Column) -> Column:
 
 def word_counts(lines: DataFrame, line: str = "line") -> DataFrame:
     """(word, n) over all lines; partial counts are combined before the shuffle."""
-    return lines.select(F.explode(words(F.col(line))).alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    tokens = lines.select(F.explode(words(F.col(line))).alias("word"), F.lit(1).cast("bigint").alias("one"))
+    return sum_by_key(tokens, "word", "one", "n")
 
 
 def text_line_count(spark: SparkSession, base: str) -> DataFrame:

@@ -53,3 +53,11 @@ def read_delimited(
     keep = keep if keep is not None else [c for c in df.columns if c != line]
     parts = split_literal(F.col(line), sep)
     return df.select(*keep, *[F.get(parts, i).alias(n) for i, n in enumerate(names)])
+
+
+def select_positions(df: DataFrame, positions: list[int], sep: str = ",", line: str = "line",
+                     prefix: str = "f", keep: list[str] | None = None) -> DataFrame:
+    """Cut fields by 0-based position from raw lines; a position past the end gives ''."""
+    keep = keep if keep is not None else [c for c in df.columns if c != line]
+    parts = split_literal(F.col(line), sep)
+    return df.select(*keep, *[F.coalesce(F.get(parts, p), F.lit("")).alias(f"{prefix}{p}") for p in positions])

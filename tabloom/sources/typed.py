@@ -59,3 +59,18 @@ def type_fields(
     for i, (name, type_name) in enumerate(columns):
         out.append(typed_value(F.get(F.col("fields"), i), type_name).alias(name))
     return df.select(*out)
+
+
+def read_typed_csv(spark, path: str, columns: list[tuple[str, str]], header_word: str | None = None):
+    """Read CSV text files with a header against a fixed (name, type) schema.
+
+    Lines are parsed one at a time (quotes honoured, nothing trimmed); blank, malformed,
+    wrong-width and header lines are left out, and each field is typed by `typed_value`, so an
+    unreadable value is NULL while the rest of its row is kept. The schema is never inferred.
+    """
+    from tabloom.sources import csvline
+
+    header_word = header_word if header_word is not None else columns[0][0]
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    recs = csvline.valid_records(lines, len(columns), header_word)
+    return type_fields(recs, columns)

@@ -56,3 +56,14 @@ def test_read_lines_of_a_folder(spark, tmp_path):
     assert df.count() == 9
     assert df.filter(F.col("value") == "").count() == 3
     assert os.path.isdir(str(folder))
+
+
+def test_typed_csv_reader_types_exactly_and_skips_bad_lines(spark, tmp_path):
+    from tabloom.sources.typed import read_typed_csv
+
+    # Made-up CSV for the test: header, a good row, unreadable numbers, a short row, a blank line.
+    path = tmp_path / "t.csv"
+    path.write_text('id,n,x\na,1,2.5\n"b, c", 12,inf\nd,9999999999,1.5\ne,1\n\n')
+    df = read_typed_csv(spark, str(path), [("id", "string"), ("n", "int"), ("x", "float")])
+    rows = sorted(tuple(r) for r in df.collect())
+    assert rows == [("a", 1, 2.5), ("b, c", None, None), ("d", None, 1.5)]
