@@ -6,8 +6,8 @@ fatal for an id-like column with a level per row. Here the rows are range-partit
 (partition, group) counts turns local numbers into group-wide ones. It has at most
 partitions x groups rows and is joined back on those keys.
 
-The sorted, numbered table is checkpointed to the session's shared folder so that both uses
-see the same partitioning, and a lost executor does not renumber anything.
+The sorted, numbered table is written to the session's shared folder so that both uses see
+the same numbers, and a lost executor does not renumber anything.
 """
 
 from __future__ import annotations
@@ -24,17 +24,16 @@ def row_number_within(df: DataFrame, group: str, order: list[Column], name: str
 
     `order` must make positions unique within a group (include a key as the last term).
     """
-    from tabloom.session import shared_dir
+    from tabloom.session import checkpointed
 
-    shared_dir(df.sparkSession)
     keys = [F.col(group).asc_nulls_first(), *order]
-    numbered = (
+    numbered = checkpointed(
         df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("__mid", F.monotonically_increasing_id())
         .withColumn("__pid", F.shiftright(F.col("__mid"), _LOCAL_BITS))
-        .withColumn("__local", F.col("__mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-        .checkpoint(eager=True)
+        .withColumn("__local", F.col("__mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))),
+        "numbered",
     )
     blocks = numbered.groupBy("__pid", group).agg(
         F.min("__local").alias("__first"), F.count(F.lit(1)).alias("__cnt")

@@ -39,26 +39,72 @@ def target_rate_pivot(
     """Long-form two-way table: (row_value, col_value, n, rate) for every pair of a row level
     and a column level present in `df`, NULL being a level of each.
 
-    Built as `groupBy(row).pivot(..)`: one aggregation whose output has a cell per pair, then
-    stacked back to rows. The column levels are fetched first (at most `max_levels`) and
-    pivoted by position, so NULL and dotted or clashing level names need no column names.
-    Cells with no rows get n = 0 and rate = `fill`.
+    Built as `groupBy(row).pivot(..)` over the cell counts, then stacked back to rows; the
+    column levels are pivoted by position, so NULL and dotted or clashing level names need
+    no column names. Cells with no rows get n = 0 and rate = `fill`.
     """
-    col_text = F.col(column).cast("string")
-    levels_df = df.select(col_text.alias("v")).distinct()
-    levels = [r["v"] for r in levels_df.limit(max_levels + 1).collect()]
-    if len(levels) > max_levels:
-        raise ValueError(f"{column} has more than {max_levels} levels; too many to pivot")
-    levels.sort(key=lambda v: (v is not None, v or ""))
+    cells = pair_cells(df, [(row, column)], label)
+    out = pivot_cells(cells, fill, max_levels)
+    return out.select("row_value", "col_value", "n", "rate")
+
+
+def pair_cells(df: DataFrame, pairs: list[tuple[str, str]], label: str) -> DataFrame:
+    """(pair, row_value, col_value, n, p) for several column pairs in one scan and one shuffle.
+
+    Each row contributes one (row level, column level) per pair, as text with NULL a level;
+    p counts label = 1. Only pairs present in the data get a cell.
+    """
+    entries = [
+        F.struct(
+            F.lit(f"{row}|{col}").alias("pair"),
+            F.col(row).cast("string").alias("row_value"),
+            F.col(col).cast("string").alias("col_value"),
+        )
+        for row, col in pairs
+    ]
+    stacked = df.select(F.inline(F.array(*entries)), F.col(label).alias("__y"))
+    return stacked.groupBy("pair", "row_value", "col_value").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("__y") == 1).alias("p")
+    )
+
+
+def pivot_cells(cells: DataFrame, fill: float | None = 0.0, max_levels: int = MAX_PIVOT_LEVELS) -> DataFrame:
+    """Complete two-way tables from `pair_cells` output: every row level of a pair meets every
+    column level of that pair, with n = 0 and rate = `fill` where no row has both.
+
+    Per pair: `groupBy(row_value).pivot(column level index)` over the cell table, stacked back
+    to rows. The column levels are fetched first (at most `max_levels` per pair).
+    """
+    sizes = cells.groupBy("pair").agg(F.count_distinct("col_value").alias("k")).collect()
+    too_many = [r["pair"] for r in sizes if r["k"] + 1 > max_levels]
+    if too_many:
+        raise ValueError(f"{', '.join(too_many)}: more than {max_levels} column levels; too many to pivot")
+    levels_by_pair: dict[str, list] = {}
+    for r in cells.select("pair", "col_value").distinct().collect():
+        levels_by_pair.setdefault(r["pair"], []).append(r["col_value"])
+    out = None
+    for pair in sorted(levels_by_pair):
+        levels = sorted(levels_by_pair[pair], key=lambda v: (v is not None, v or ""))
+        one = _pivot_one(cells.filter(F.col("pair") == pair), levels, fill).select(
+            F.lit(pair).alias("pair"), "row_value", "col_value", "n", "rate"
+        )
+        out = one if out is None else out.unionByName(one)
+    if out is None:
+        return cells.sparkSession.createDataFrame([], "pair string, row_value string, col_value string, n bigint, rate double")
+    return out
+
+
+def _pivot_one(cells: DataFrame, levels: list, fill: float | None) -> DataFrame:
+    col_text = F.col("col_value")
     index = None
     for i, v in enumerate(levels):
         cond = col_text.isNull() if v is None else col_text == F.lit(v)
         index = F.when(cond, F.lit(i)) if index is None else index.when(cond, F.lit(i))
-    base = df.select(F.col(row).cast("string").alias("row_value"), index.alias("__c"), F.col(label).alias("__y"))
+    base = cells.select("row_value", index.alias("__c"), "n", "p")
     wide = base.groupBy("row_value").pivot("__c", list(range(len(levels)))).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("__y") == 1).alias("p")
+        F.sum("n").alias("n"), F.sum("p").alias("p")
     )
-    cells = F.array(
+    slots = F.array(
         *[
             F.struct(
                 F.lit(i).alias("i"),
@@ -69,13 +115,8 @@ def target_rate_pivot(
         ]
     )
     names = F.array(*[F.lit(v).cast("string") for v in levels])
-    long = wide.select("row_value", F.inline(cells))
+    long = wide.select("row_value", F.inline(slots))
     rate = F.when(F.col("n") > 0, F.col("p") / F.col("n"))
     if fill is not None:
         rate = rate.otherwise(F.lit(float(fill)))
-    return long.select(
-        "row_value",
-        F.get(names, F.col("i")).alias("col_value"),
-        "n",
-        rate.cast("double").alias("rate"),
-    )
+    return long.select("row_value", F.get(names, F.col("i")).alias("col_value"), "n", rate.cast("double").alias("rate"))

@@ -111,16 +111,20 @@ def verdicts(
 
 def keep_sets(
     counts: DataFrame,
-    kept_columns: DataFrame,
+    kept_columns: DataFrame | list[str],
     keep_cum: float = presets.KEEP_CUM_SHARE,
     keep_min: float = presets.KEEP_MIN_SHARE,
 ) -> DataFrame:
     """(column, value, n, cum_n): the levels that survive collapse in the kept columns.
 
-    `kept_columns` is a one-column (`column`) table of categorical columns that passed
-    screening; it is a handful of rows, so the semi-join broadcasts.
+    `kept_columns` lists the categorical columns that passed screening, as names or as a
+    one-column (`column`) table; either is one entry per column, so the filter is a literal
+    IN list or a broadcast semi-join of a few rows.
     """
-    counts = counts.join(F.broadcast(kept_columns.select("column")), "column", "left_semi")
+    if isinstance(kept_columns, list):
+        counts = counts.filter(F.col("column").isin(*kept_columns))
+    else:
+        counts = counts.join(F.broadcast(kept_columns.select("column")), "column", "left_semi")
     totals = level_stats(counts).select("column", "n_rows")
     cum = cumulative_counts(counts).join(totals, "column")
     keep = F.col("value").isNotNull() & (
@@ -159,10 +163,9 @@ class ScreeningProfile:
         )
 
     def materialize(self) -> "ScreeningProfile":
-        from tabloom.session import shared_dir
+        from tabloom.session import checkpointed
 
-        shared_dir(self._all.sparkSession)
-        self._all = self._all.checkpoint(eager=True)
+        self._all = checkpointed(self._all, "screening_counts")
         self._derive()
         return self
 
@@ -176,5 +179,7 @@ class ScreeningProfile:
         v = verdict_table if verdict_table is not None else self.verdicts()
         return v.filter((F.col("role") == ROLE_CATEGORICAL) & (F.col("verdict") == VERDICT_KEPT)).select("column")
 
-    def keep_sets(self, verdict_table: DataFrame | None = None, **thresholds) -> DataFrame:
-        return keep_sets(self.counts, self.kept_categoricals(verdict_table), **thresholds)
+    def keep_sets(self, verdict_table: DataFrame | None = None, kept: list[str] | None = None, **thresholds) -> DataFrame:
+        """Keep-sets of the kept categorical columns; pass `kept` when the verdicts are known."""
+        columns = kept if kept is not None else self.kept_categoricals(verdict_table)
+        return keep_sets(self.counts, columns, **thresholds)

@@ -17,7 +17,7 @@ from tabloom.operators import rates
 from tabloom.operators import screen
 from tabloom.operators.collapse import collapse
 from tabloom.operators.rank import row_number_within
-from tabloom.session import new_output_dir
+from tabloom.session import checkpointed, new_output_dir
 from tabloom.sources.sinks import write_parquet
 from tabloom.sources.tables import read_table
 
@@ -84,7 +84,7 @@ def telemetry_level_stats(spark: SparkSession, base: str) -> DataFrame:
 
 def telemetry_cumulative_share(spark: SparkSession, base: str) -> DataFrame:
     """Each level's share and the running share from the most frequent level down."""
-    return prof.cumulative_share(prof.value_counts(load(spark, base), CATEGORICAL))
+    return prof.cumulative_share(checkpointed(prof.value_counts(load(spark, base), CATEGORICAL), "value_counts"))
 
 
 def telemetry_approx_level_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -156,7 +156,7 @@ def telemetry_collapsed_target_rate(spark: SparkSession, base: str, column: str
     per_level = df.groupBy(F.col(column).cast("string").alias("value")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col(LABEL) == 1).alias("positives")
     )
-    counts = per_level.select(F.lit(column).alias("column"), "value", "n", "positives")
+    counts = checkpointed(per_level.select(F.lit(column).alias("column"), "value", "n", "positives"), "level_counts")
     totals = prof.level_stats(counts).select("column", "n_rows")
     cum = prof.cumulative_counts(counts).join(totals, "column")
     kept = F.col("value").isNotNull() & (
@@ -180,14 +180,12 @@ def telemetry_target_rate_all(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pivots(df: DataFrame, pairs: list[tuple[str, str]], label: str = LABEL) -> DataFrame:
-    """Long-form two-way rate tables for several (row, column) pairs, tagged `row|column`."""
-    out = None
-    for row, col in pairs:
-        t = rates.target_rate_pivot(df, row, col, label).select(
-            F.lit(f"{row}|{col}").alias("pair"), "row_value", "col_value", "n", "rate"
-        )
-        out = t if out is None else out.unionByName(t)
-    return out
+    """Long-form two-way rate tables for several (row, column) pairs, tagged `row|column`.
+
+    One scan counts the cells of every pair; the pivots then read that small table.
+    """
+    cells = checkpointed(rates.pair_cells(df, pairs, label), "pair_cells")
+    return rates.pivot_cells(cells)
 
 
 def telemetry_target_rate_pivot(spark: SparkSession, base: str) -> DataFrame:
@@ -243,7 +241,7 @@ class PreparedTable:
         self.verdicts = {r["column"]: r["verdict"] for r in verdict_rows}
         self.categorical = [c for c in CATEGORICAL if c in kept]
         self.numeric = [c for c in NUMERIC if c in kept]
-        keep = profile.keep_sets().select("column", "value")
+        keep = profile.keep_sets(kept=self.categorical).select("column", "value")
         collapsed = collapse(repaired if repair_rows else raw, keep, self.categorical)
         cols = self.categorical + self.numeric + [LABEL]
         table = collapsed.select(*cols)

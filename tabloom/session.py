@@ -31,3 +31,16 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unused location under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/tabloom/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df, name: str = "stage"):
+    """Write `df` as a Parquet table in the shared folder and return it read back.
+
+    For a result that later steps read several times: the source is scanned once, the
+    lineage is cut, and a lost executor re-reads the table instead of recomputing from the
+    source. Parquet is written in one job and read column by column.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
