@@ -78,13 +78,18 @@ def test_fit_reports_one_row_per_split_covering_the_data(spark, base):
 
 def test_encoded_features_round_trip_numerics_and_blocks(spark, base):
     enc = models.telemetry_encode_features(spark, base)
-    row = enc.select("n_features", "features").first()
-    assert row.n_features == len(row.features)
-    k = len(presets.TELEMETRY_NUMERIC)
-    # one-hot part is 0/1 and each row sets at most one slot per categorical block
-    ones = enc.select(F.aggregate(F.slice("features", k + 1, 100000), F.lit(0.0), lambda a, x: a + x).alias("s"))
-    cats = len(models.ModelData(telemetry.load(spark, base)).categorical)
-    assert ones.agg(F.max("s")).collect()[0][0] <= cats
+    data = models.ModelData(telemetry.load(spark, base))
+    k = len(data.numeric)
+    rows = enc.collect()
+    assert len({r.n_features for r in rows}) == 1
+    for r in rows[:500]:
+        idx = [e["index"] for e in r.nonzero]
+        assert idx == sorted(idx) and all(0 <= i < r.n_features for i in idx)
+        # one-hot entries are 1 and each categorical block sets at most one slot
+        onehot = [e for e in r.nonzero if e["index"] >= k]
+        assert all(e["value"] == 1.0 for e in onehot)
+        assert len(onehot) <= len(data.categorical)
+    assert len(rows) == data.rows.count()
 
 
 def test_prepared_table_round_trip(spark, base, tmp_path):
