@@ -19,15 +19,30 @@ def blank_placeholders(c: Column, token: str = "--") -> Column:
     return F.replace(c, F.lit(token), F.lit(""))
 
 
-def strip_units(c: Column, units: list[str] | tuple[str, ...] = ("in", "seats", "gal", "RPM")) -> Column:
-    """Delete ' <unit>' wherever a digit directly precedes it (case-sensitive, also inside words)."""
+def strip_units(
+    c: Column, units: list[str] | tuple[str, ...] = ("in", "seats", "gal", "RPM"), whole_token: bool = False
+) -> Column:
+    """Delete ' <unit>' wherever a digit directly precedes it (case-sensitive).
+
+    By default a unit also matches the start of a longer word ('2 inches' -> '2ches'), as
+    the original cleaner did; `whole_token=True` removes it only when no letter or digit
+    follows.
+    """
     alternatives = "|".join(_quote_regex(u) for u in units)
-    return F.regexp_replace(c, rf"(?<=[0-9]) (?:{alternatives})", "")
+    tail = r"(?![\p{L}\p{N}])" if whole_token else ""
+    return F.regexp_replace(c, rf"(?<=[0-9]) (?:{alternatives}){tail}", "")
+
 
+def encode_booleans(c: Column, whole_token: bool = False) -> Column:
+    """Replace every 'false', then every 'true', in any letter case, by '0' and '1'.
 
-def encode_booleans(c: Column) -> Column:
-    """Replace every 'false', then every 'true', in any letter case, by '0' and '1'."""
-    return F.regexp_replace(F.regexp_replace(c, "(?i)false", "0"), "(?i)true", "1")
+    By default this also rewrites inside words ('Trueno' -> '1no'); `whole_token=True`
+    rewrites only whole words.
+    """
+    edge = r"(?<![\p{L}\p{N}])" if whole_token else ""
+    tail = r"(?![\p{L}\p{N}])" if whole_token else ""
+    once = F.regexp_replace(c, rf"(?i){edge}false{tail}", "0")
+    return F.regexp_replace(once, rf"(?i){edge}true{tail}", "1")
 
 
 def split_measure(c: Column, sep: str) -> tuple[Column, Column]:

@@ -69,3 +69,9 @@ def test_rounded_ratio_is_exact_at_ties(spark):
     df = spark.createDataFrame([(1, 20000), (3, 8), (0, 5), (2, 3)], "a long, b long")
     got = [r[0] for r in df.select(rounded_ratio(F.col("a"), F.col("b"), 4)).collect()]
     assert got == [0.0001, 0.375, 0.0, 0.6667]
+
+
+def test_whole_token_rewrites(spark):
+    got = one_col(spark, ["2 inches", "35.1 in", "5 in.", "Trueno", "true", "TRUE,false"],
+                  lambda c: encode_booleans(strip_units(c, whole_token=True), whole_token=True))
+    assert got == ["2 inches", "35.1", "5.", "Trueno", "1", "1,0"]

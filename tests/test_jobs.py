@@ -140,3 +140,12 @@ def test_cumulative_share_top_is_one(spark, base):
     cs = P.cumulative_share(P.value_counts(telemetry.load(spark, base), ["smart_screen", "os_build"]))
     tops = cs.groupBy("column").agg(F.max("cum_share").alias("m")).collect()
     assert all(math.isclose(r.m, 1.0) for r in tops)
+
+
+def test_keyed_split_ignores_partitioning(spark):
+    df = spark.range(2000).withColumnRenamed("id", "k")
+    a = models.random_split(df.repartition(1), 0.6, 11, key=["k"])
+    b = models.random_split(df.repartition(9), 0.6, 11, key=["k"])
+    assert a.exceptAll(b).count() == 0
+    share = a.filter("split = 'train'").count() / 2000
+    assert abs(share - 0.6) <= 4 * math.sqrt(0.24 / 2000)
