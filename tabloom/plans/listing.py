@@ -115,6 +115,8 @@ def power_torque(recs: DataFrame) -> DataFrame:
 
 
 def listing_split_power_torque(spark: SparkSession, base: str) -> DataFrame:
+    """Power and torque of each valid record split into magnitude and engine speed, with
+    `complete` false where either does not split in two (the cleaner drops those)."""
     return power_torque(records(load_lines(spark, base)))
 
 
@@ -126,6 +128,8 @@ def dummies(recs: DataFrame, cell=base_cell) -> list[Column]:
 
 
 def listing_dummy_encode(spark: SparkSession, base: str) -> DataFrame:
+    """0/1 columns for the five category fields against their fixed vocabularies; an unlisted
+    value sets the last slot, a blank one sets none."""
     recs = records(load_lines(spark, base))
     return recs.select("line_id", *dummies(recs))
 
@@ -149,6 +153,7 @@ def distinct_values(lines: DataFrame) -> DataFrame:
 
 
 def listing_distinct_values(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct raw value of every field over valid records, with its record count."""
     dv = distinct_values(load_lines(spark, base))
     return dv.select("position", F.get(field_names(), F.col("position")).alias("field_name"), "value", "n")
 

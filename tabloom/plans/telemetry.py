@@ -101,6 +101,7 @@ def telemetry_approx_level_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def telemetry_screen_sparse(spark: SparkSession, base: str) -> DataFrame:
+    """NULL ratio (rounded half-up to 4 places) of every feature, dropped when above 0.4."""
     return screen.sparse_flags(prof.null_counts(load(spark, base), FEATURES))
 
 
@@ -109,14 +110,17 @@ def _categorical_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def telemetry_screen_id_like(spark: SparkSession, base: str) -> DataFrame:
+    """Level count of every categorical column, dropped when above 85% of the rows."""
     return screen.id_like_flags(_categorical_stats(spark, base))
 
 
 def telemetry_screen_dominant(spark: SparkSession, base: str) -> DataFrame:
+    """Largest level of every categorical column, dropped when it holds over 85% of the rows."""
     return screen.dominant_flags(_categorical_stats(spark, base))
 
 
 def telemetry_screen_diffuse(spark: SparkSession, base: str) -> DataFrame:
+    """Largest level of every categorical column, dropped when no level reaches 5% of the rows."""
     return screen.diffuse_flags(_categorical_stats(spark, base))
 
 
@@ -172,10 +176,12 @@ def telemetry_collapsed_target_rate(spark: SparkSession, base: str, column: str
 
 
 def telemetry_target_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Detection rate per level (NULL included) of the four report columns, in one job."""
     return rates.target_rates(load(spark, base), presets.TARGET_RATE_COLUMNS, LABEL)
 
 
 def telemetry_target_rate_all(spark: SparkSession, base: str) -> DataFrame:
+    """Detection rate per level (NULL included) of every categorical column, in one job."""
     return rates.target_rates(load(spark, base), CATEGORICAL, LABEL)
 
 
@@ -189,6 +195,7 @@ def pivots(df: DataFrame, pairs: list[tuple[str, str]], label: str = LABEL) -> D
 
 
 def telemetry_target_rate_pivot(spark: SparkSession, base: str) -> DataFrame:
+    """Two-way detection-rate tables for the three report pairs; empty cells show rate 0."""
     return pivots(load(spark, base), presets.TARGET_RATE_PAIRS)
 
 
@@ -285,10 +292,13 @@ def telemetry_prepared_shape(spark: SparkSession, base: str, output: str | None
 
 
 def prepared_class_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per label value among the model-ready rows (raw values recoded with the keep-sets)."""
     return rates.class_balance(PreparedTable(load(spark, base), repair_rows=False).table, LABEL)
 
 
 def prepared_target_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Detection rate per collapsed level of the report columns that survive screening,
+    over the model-ready rows."""
     prepared = PreparedTable(load(spark, base), repair_rows=False)
     cols = [c for c in presets.TARGET_RATE_COLUMNS if c in prepared.categorical]
     if not cols:
@@ -298,6 +308,8 @@ def prepared_target_rate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def prepared_target_rate_pivot(spark: SparkSession, base: str) -> DataFrame:
+    """Two-way detection-rate tables over the model-ready rows for the report pairs whose
+    columns both survive screening; empty cells show rate 0."""
     prepared = PreparedTable(load(spark, base), repair_rows=False)
     pairs = [(a, b) for a, b in presets.TARGET_RATE_PAIRS if a in prepared.categorical and b in prepared.categorical]
     if not pairs:

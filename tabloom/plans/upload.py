@@ -53,4 +53,5 @@ def telemetry_ingest_csv(spark: SparkSession, base: str, output: str | None = No
 
 
 def telemetry_upload_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Feed lines that are not valid records, with the reason and their field count."""
     return bad_lines(load_lines(spark, base))

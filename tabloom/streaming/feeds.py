@@ -197,6 +197,8 @@ def upload_stream_ingest(spark: SparkSession, base: str, output: str | None = No
 
 
 def upload_stream_null_ratios(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Stream the upload feed through running NULL counts of the 83 typed columns; return
+    the current NULL ratio of each."""
     out = output or new_output_dir(spark, "upload_null_ratios")
     name = "telemetry_upload_lines"
     upload_null_count_stream(spark, table_source(base, name), f"{out}/changes", f"{out}/checkpoint",
@@ -205,6 +207,7 @@ def upload_stream_null_ratios(spark: SparkSession, base: str, output: str | None
 
 
 def text_word_count_stream(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Stream text lines through running word counts; return the current count per word."""
     out = output or new_output_dir(spark, "word_count_stream")
     word_count_stream(spark, table_source(base, "text_lines"), f"{out}/changes", f"{out}/checkpoint",
                       _schema(spark, base, "text_lines"))
@@ -212,6 +215,8 @@ def text_word_count_stream(spark: SparkSession, base: str, output: str | None =
 
 
 def listing_stream_profile(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Stream listing lines through running (field, value) counts; return the current
+    missing and distinct-value profile of every field."""
     out = output or new_output_dir(spark, "listing_stream_profile")
     listing_value_stream(spark, table_source(base, "listing_lines"), f"{out}/changes", f"{out}/checkpoint",
                          _schema(spark, base, "listing_lines"))
