@@ -52,3 +52,12 @@ def test_semi_join_keys_are_trimmed_and_counted_once(spark, data_dir):
     base = os.path.join(data_dir, "odd")
     got = passengers.passenger_semi_join_keys(spark, base)
     assert got.count() == got.select("line_id").distinct().count()
+
+
+def test_keep_sets_do_not_depend_on_partitioning(spark, data_dir):
+    from tabloom.operators.screen import ScreeningProfile
+
+    df = telemetry.load(spark, os.path.join(data_dir, "odd"))
+    one = ScreeningProfile(df.repartition(1), telemetry.CATEGORICAL, telemetry.FEATURES).keep_sets()
+    many = ScreeningProfile(df.repartition(11), telemetry.CATEGORICAL, telemetry.FEATURES).keep_sets()
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
