@@ -11,7 +11,7 @@ and nothing is counted twice.
 * The counting jobs are stateful streaming aggregations. Each micro-batch appends the rows
   whose counts changed (update mode) with the batch id to a change log, and the current
   result is the latest row per key (`max_by(.., batch_id)`). The state store holds one row
-  per key; the change log can be compacted by reading the latest rows and rewriting them.
+  per key; the change log grows with the batches and the keys each one changed.
 """
 
 from __future__ import annotations

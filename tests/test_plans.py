@@ -61,3 +61,12 @@ def test_keep_sets_do_not_depend_on_partitioning(spark, data_dir):
     one = ScreeningProfile(df.repartition(1), telemetry.CATEGORICAL, telemetry.FEATURES).keep_sets()
     many = ScreeningProfile(df.repartition(11), telemetry.CATEGORICAL, telemetry.FEATURES).keep_sets()
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_row_numbers_when_one_group_spans_many_partitions(spark):
+    # One hot group holds most rows, so range partitioning splits it across tasks.
+    rows = [("hot", i) for i in range(3000)] + [("cold", i) for i in range(7)]
+    df = spark.createDataFrame(rows, "g string, v int").repartition(6)
+    out = row_number_within(df, "g", [F.asc("v")], "rn")
+    bad = out.filter(F.col("rn") != F.col("v")).count()
+    assert bad == 0 and out.count() == len(rows)

@@ -55,3 +55,43 @@ def test_screening_job_count_does_not_grow_with_columns(spark):
     few = _jobs_for(spark, [f"a{i}" for i in range(3)])
     many = _jobs_for(spark, [f"b{i}" for i in range(30)])
     assert few == many
+
+
+def _brute_force(counts):
+    """Verdict and kept levels computed directly from the screening rules."""
+    n = sum(c for _, c in counts)
+    nulls = sum(c for v, c in counts if v is None)
+    levels = len(counts)
+    top = max(c for _, c in counts)
+    ratio_units = (2 * nulls * 10000 + n) // (2 * n)
+    if ratio_units > 4000:
+        return "sparse", set()
+    if levels * 100 > n * 85:
+        return "id_like", set()
+    if top * 100 > n * 85:
+        return "dominant", set()
+    if top * 100 < n * 5:
+        return "diffuse", set()
+    kept = set()
+    for v, c in counts:
+        cum = sum(c2 for _, c2 in counts if c2 >= c)
+        if v is not None and (cum * 100 <= n * 85 or c * 100 >= n * 5):
+            kept.add(v)
+    return "kept", kept
+
+
+LEVEL_COUNTS = st.lists(st.integers(min_value=1, max_value=40), min_size=1, max_size=12)
+
+
+@settings(max_examples=20, deadline=None)
+@given(LEVEL_COUNTS, st.integers(min_value=0, max_value=30))
+def test_screening_rules_match_brute_force(spark, sizes, null_rows):
+    counts = [(f"v{i}", c) for i, c in enumerate(sizes)]
+    if null_rows:
+        counts.append((None, null_rows))
+    rows = [(v,) for v, c in counts for _ in range(c)]
+    df = spark.createDataFrame(rows, "c string")
+    profile = ScreeningProfile(df, ["c"], ["c"])
+    verdict = profile.verdicts().collect()[0]["verdict"]
+    kept = {r["value"] for r in profile.keep_sets().collect()}
+    assert (verdict, kept) == _brute_force(counts)
