@@ -57,10 +57,10 @@ SELECT line_id, {_HP} AS power_hp, {_HP_RPM} AS power_rpm, {_TQ} AS torque_lbft,
 FROM recs"""
 
 
-def _dummies() -> str:
+def _dummies(cell) -> str:
     cols = []
     for position, vocab in presets.LISTING_VOCABULARIES:
-        v = _base(f"fields[{position + 1}]")
+        v = cell(f"fields[{position + 1}]")
         listed = vocab[:-1]
         name = _FIELDS[position]
         for slot, level in enumerate(listed):
@@ -70,7 +70,7 @@ def _dummies() -> str:
     return ",\n  ".join(cols)
 
 
-LISTING_DUMMY_ENCODE_SQL = f"WITH {_RECS}\nSELECT line_id,\n  {_dummies()}\nFROM recs"
+LISTING_DUMMY_ENCODE_SQL = f"WITH {_RECS}\nSELECT line_id,\n  {_dummies(_base)}\nFROM recs"
 
 
 def _number(x: str) -> str:
@@ -100,6 +100,15 @@ SELECT count(*)::BIGINT AS n_lines, count(*) FILTER (WHERE reason IS NULL)::BIGI
        count(*) FILTER (WHERE reason IS NULL AND ({_HP}) IS NOT NULL AND ({_TQ}) IS NOT NULL)::BIGINT AS n_written
 FROM p"""
 
+_KEPT = ", ".join(f"{_clean(f'fields[{p + 1}]')} AS {_FIELDS[p]}" for p in presets.LISTING_KEPT_POSITIONS)
+
+# The cleaned table: kept fields rewritten, power and torque split, dummies of rewritten values.
+LISTING_CLEAN_SQL = f"""WITH {_RECS}
+SELECT line_id, {_KEPT},
+       {_HP} AS power_hp, {_HP_RPM} AS power_rpm, {_TQ} AS torque_lbft, {_TQ_RPM} AS torque_rpm,
+       {_dummies(_clean)}
+FROM recs WHERE ({_HP}) IS NOT NULL AND ({_TQ}) IS NOT NULL"""
+
 LISTING_HEAD_SAMPLE_SQL = f"SELECT line_id, line FROM listing_lines ORDER BY line_id LIMIT {presets.HEAD_SAMPLE_ROWS}"
 
 QUERIES = {
@@ -114,4 +123,5 @@ QUERIES = {
     "listing_stream_profile": LISTING_PROFILE_REPORT_SQL,
     "listing_clean_counts": LISTING_CLEAN_COUNTS_SQL,
     "listing_head_sample": LISTING_HEAD_SAMPLE_SQL,
+    "listing_clean": LISTING_CLEAN_SQL,
 }
