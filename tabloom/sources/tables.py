@@ -11,19 +11,29 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+# A scan with at most this many splits holds at most this many times
+# spark.sql.files.maxPartitionBytes, small enough to deal round-robin cheaply.
+SMALL_SCAN_SPLITS = 4
+# Most partitions a small table is dealt into.
+MAX_SPREAD = 256
+
+
 def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -> DataFrame:
     """Load a stored table with its own types.
 
     A Parquet file splits only at row groups, so a small table written as one row group
-    scans in a single task. With `spread`, such a scan (fewer splits than the session has
-    cores) is dealt round-robin over the cores once, so the CPU-heavy steps after it (stacking
-    dozens of columns, regex parsing, model fitting) run in parallel. A large table already
-    has many splits and is left as it is: no shuffle is added at scale.
+    scans in a single task even when Spark cuts the file into several splits (the others
+    come back empty). With `spread`, a small table (at most `SMALL_SCAN_SPLITS` splits and
+    fewer than the session's cores) is dealt round-robin over the cores (at most
+    `MAX_SPREAD` partitions) once, so the CPU-heavy steps after it (stacking dozens of
+    columns, regex parsing, model fitting) run in parallel. A larger table is read as it
+    is, so no shuffle is added to large inputs.
     """
     df = spark.read.parquet(table_path(base, name))
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        cores = min(spark.sparkContext.defaultParallelism, MAX_SPREAD)
+        splits = df.rdd.getNumPartitions()
+        if splits <= SMALL_SCAN_SPLITS and splits < cores:
             df = df.repartition(cores)
     return df
 
