@@ -149,3 +149,14 @@ def test_keyed_split_ignores_partitioning(spark):
     assert a.exceptAll(b).count() == 0
     share = a.filter("split = 'train'").count() / 2000
     assert abs(share - 0.6) <= 4 * math.sqrt(0.24 / 2000)
+
+
+@pytest.mark.parametrize("job", ["telemetry_fit_logistic", "telemetry_fit_forest"])
+def test_fits_beat_the_test_majority_class(spark, base, job):
+    out = {r.split: r for r in getattr(models, job)(spark, base).collect()}
+    data = models.ModelData(telemetry.load(spark, base))
+    test = data.split("test").groupBy(presets.TELEMETRY_LABEL).count().collect()
+    majority = max(r["count"] for r in test) / sum(r["count"] for r in test)
+    assert out["test"].weighted_recall >= 100 * majority - 1
+    assert out["train"].n_rows + out["test"].n_rows == data.rows.count()
+    data.release()
