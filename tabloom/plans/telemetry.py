@@ -231,8 +231,8 @@ class PreparedTable:
 
     Screening verdicts and keep-sets are learned from the raw table by default
     (`stats_on='raw'`), or after the repairs (`'repaired'`). Both are small: one row per
-    feature, and the kept levels. With `repair=True` the two repairs are applied to the rows
-    before the keep-sets are; with `repair=False` raw values are recoded as they are. Kept
+    feature, and the kept levels. With `repair_rows=True` the two repairs are applied to the
+    rows before the keep-sets are; with `repair_rows=False` raw values are recoded as they are. Kept
     categoricals are collapsed to text, and rows with a NULL or NaN label or kept numeric are
     dropped. Column order: categoricals, numerics, label.
     """
