@@ -67,3 +67,15 @@ def test_typed_csv_reader_types_exactly_and_skips_bad_lines(spark, tmp_path):
     df = read_typed_csv(spark, str(path), [("id", "string"), ("n", "int"), ("x", "float")])
     rows = sorted(tuple(r) for r in df.collect())
     assert rows == [("a", 1, 2.5), ("b, c", None, None), ("d", None, 1.5)]
+
+
+def test_command_line_lists_and_runs_jobs(spark, data_dir, tmp_path, capsys):
+    from tabloom.__main__ import main
+    from tabloom.jobs import available
+
+    assert "telemetry_screen_verdicts" in available() and "upload_stream_ingest" in available()
+    assert main(["--list"]) == 0
+    assert "listing_profile_report" in capsys.readouterr().out
+    out = str(tmp_path / "shape")
+    assert main(["telemetry_shape", os.path.join(data_dir, "sf0.001"), "--output", out]) == 0
+    assert spark.read.parquet(out).collect()[0].n_columns == 83
