@@ -84,3 +84,38 @@ def test_listing_stream_profile_equals_batch_profile(spark, data_dir, tmp_path):
     want = profile_report(spark.read.parquet(os.path.join(base, "listing_lines.parquet")))
     assert got.exceptAll(want.select(*got.columns)).count() == 0
     assert want.count() == got.count() == 66
+
+
+def test_stateful_profiles_resume_without_double_counting(spark, data_dir, tmp_path):
+    from tabloom.operators.profile import null_counts
+    from tabloom.plans import listing
+
+    base = os.path.join(data_dir, "odd")
+    for name, run, read, batch in [
+        ("telemetry_upload_lines", feeds.upload_null_count_stream, feeds.read_null_ratios,
+         lambda df: null_counts(upload.typed_records(df), [c for c in upload.typed_records(df).columns if c != "line_id"])),
+        ("listing_lines", feeds.listing_value_stream, feeds.read_listing_profile,
+         lambda df: listing.profile_report(df)),
+    ]:
+        lines = spark.read.parquet(os.path.join(base, f"{name}.parquet"))
+        work = tmp_path / name
+        feed = work / "feed"
+        feed.mkdir(parents=True)
+        parts = land(spark, lines, str(work), 3)
+        src = feeds.FeedSource(str(feed), max_files_per_trigger=1)
+        changes, ckpt = str(work / "changes"), str(work / "ckpt")
+        publish(parts[0], str(feed), 0)
+        run(spark, src, changes, ckpt, lines.schema)
+        publish(parts[1], str(feed), 1)
+        publish(parts[2], str(feed), 2)
+        run(spark, src, changes, ckpt, lines.schema)
+        run(spark, src, changes, ckpt, lines.schema)
+        got = read(spark, changes)
+        want = batch(lines)
+        if name == "telemetry_upload_lines":
+            got_rows = {r.column: (r.n_rows, r.n_null) for r in got.collect()}
+            want_rows = {r.column: (r.n_rows, r.n_null) for r in want.collect()}
+        else:
+            got_rows = {r.position: (r.n_rows, r.n_missing, r.n_distinct) for r in got.collect()}
+            want_rows = {r.position: (r.n_rows, r.n_missing, r.n_distinct) for r in want.collect()}
+        assert got_rows == want_rows, name
