@@ -10,6 +10,7 @@ while the rest of the row is kept.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabloom import presets
 from tabloom.session import new_output_dir
@@ -34,15 +35,28 @@ def load_lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "telemetry_upload_lines")
 
 
+def parse(lines: DataFrame) -> DataFrame:
+    """Feed lines with their `fields`, `n_fields` and `reason` (NULL for a valid record)."""
+    return csvline.parse_lines(lines, WIDTH, HEADER)
+
+
+def typed_from_parsed(parsed: DataFrame) -> DataFrame:
+    recs = parsed.filter(F.col("reason").isNull())
+    return type_fields(recs, presets.TELEMETRY_COLUMNS, keep=["line_id"])
+
+
+def bad_from_parsed(parsed: DataFrame) -> DataFrame:
+    return parsed.filter(F.col("reason").isNotNull()).select("line_id", "reason", "n_fields")
+
+
 def typed_records(lines: DataFrame) -> DataFrame:
     """line_id and the 83 typed telemetry columns for every valid record."""
-    recs = csvline.valid_records(lines, WIDTH, HEADER)
-    return type_fields(recs, presets.TELEMETRY_COLUMNS, keep=["line_id"])
+    return typed_from_parsed(parse(lines))
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """(line_id, reason, n_fields) for every line that is not a valid record."""
-    return csvline.quarantine(lines, WIDTH, HEADER)
+    return bad_from_parsed(parse(lines))
 
 
 def telemetry_ingest_csv(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:

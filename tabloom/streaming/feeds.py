@@ -80,12 +80,13 @@ def ingest_upload_stream(
     """Parse the upload feed into the typed telemetry table and a quarantine table."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Parse each line once; both outputs read the parsed batch.
+        parsed = U.parse(batch).persist()
         try:
-            U.typed_records(batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-            U.bad_lines(batch).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+            U.typed_from_parsed(parsed).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+            U.bad_from_parsed(parsed).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     stream = source.read(spark, schema)
     return _run(_start(stream, write_batch, checkpoint, "append", once), once)
