@@ -1,0 +1 @@
+"""MLlib stages, classifiers, scoring and confusion-based metrics."""
