@@ -32,20 +32,32 @@ def collapse(
         levels: dict[str, list[str]] = defaultdict(list)
         for row in rows:
             levels[row["column"]].append(row["value"])
-        out = []
-        for name in df.columns:
-            if name in columns:
-                text = F.col(name).cast("string")
-                kept = levels.get(name, [])
-                expr = F.when(text.isin(*kept), text) if kept else None
-                expr = expr.otherwise(F.lit(other)) if expr is not None else F.lit(other)
-                out.append(expr.alias(name))
-            else:
-                out.append(F.col(name))
-        return df.select(*out)
+        return collapse_levels(df, levels, columns, other)
     return _collapse_by_join(df, keep, columns, other)
 
 
+def collapse_levels(df: DataFrame, levels: dict[str, list[str]], columns: list[str],
+                    other: str = presets.OTHER_LEVEL) -> DataFrame:
+    """`collapse` with the kept levels already at hand, inlined as literal IN lists."""
+    out = []
+    for name in df.columns:
+        if name in columns:
+            text = F.col(name).cast("string")
+            kept = levels.get(name, [])
+            expr = F.when(text.isin(*kept), text).otherwise(F.lit(other)) if kept else F.lit(other)
+            out.append(expr.alias(name))
+        else:
+            out.append(F.col(name))
+    return df.select(*out)
+
+
+def apply_plan(df: DataFrame, plan, columns: list[str], other: str = presets.OTHER_LEVEL) -> DataFrame:
+    """Collapse `columns` with a learned screening plan (collected levels, or a keep table)."""
+    if plan.levels is not None:
+        return collapse_levels(df, plan.levels, columns, other)
+    return collapse(df, plan.keep, columns, other)
+
+
 def _collapse_by_join(df: DataFrame, keep: DataFrame, columns: list[str], other: str) -> DataFrame:
     """Join-based collapse for keep-sets too large to inline; each join is an equi-join that
     adaptive execution broadcasts when the column's keep-set is small."""

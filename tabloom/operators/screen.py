@@ -179,7 +179,41 @@ class ScreeningProfile:
         v = verdict_table if verdict_table is not None else self.verdicts()
         return v.filter((F.col("role") == ROLE_CATEGORICAL) & (F.col("verdict") == VERDICT_KEPT)).select("column")
 
+    def learn(self, max_levels: int) -> "ScreeningPlan":
+        """Verdicts and kept levels in one job; levels stay on the executors past `max_levels`."""
+        v = self.verdicts()
+        keep = self.keep_sets(v)
+        none = F.lit(None).cast("string")
+        rows = v.select("column", "role", "verdict", none.alias("value"), F.lit(0).alias("kind")).unionByName(
+            keep.select("column", none.alias("role"), none.alias("verdict"), "value", F.lit(1).alias("kind"))
+        )
+        got = rows.limit(len(self.features) + max_levels + 1).collect()
+        verdict_rows = [r for r in got if r["kind"] == 0]
+        level_rows = [r for r in got if r["kind"] == 1]
+        plan = ScreeningPlan({r["column"]: (r["role"], r["verdict"]) for r in verdict_rows})
+        if len(verdict_rows) == len(self.features) and len(level_rows) <= max_levels:
+            plan.levels = {}
+            for r in level_rows:
+                plan.levels.setdefault(r["column"], []).append(r["value"])
+        else:
+            plan.verdicts = {r["column"]: (r["role"], r["verdict"]) for r in v.collect()}
+            plan.keep = keep.select("column", "value")
+        return plan
+
     def keep_sets(self, verdict_table: DataFrame | None = None, kept: list[str] | None = None, **thresholds) -> DataFrame:
         """Keep-sets of the kept categorical columns; pass `kept` when the verdicts are known."""
         columns = kept if kept is not None else self.kept_categoricals(verdict_table)
         return keep_sets(self.counts, columns, **thresholds)
+
+
+class ScreeningPlan:
+    """What screening learned: a (role, verdict) per feature, and the kept levels of the
+    kept categoricals, either collected (`levels`) or, when too many, as a table (`keep`)."""
+
+    def __init__(self, verdicts: dict[str, tuple[str, str]]):
+        self.verdicts = verdicts
+        self.levels: dict[str, list[str]] | None = None
+        self.keep: DataFrame | None = None
+
+    def kept(self, role: str, order: list[str]) -> list[str]:
+        return [c for c in order if self.verdicts.get(c, (None, None)) == (role, VERDICT_KEPT)]

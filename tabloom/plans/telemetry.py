@@ -15,7 +15,7 @@ from tabloom.functions.cells import canonicalize
 from tabloom.operators import profile as prof
 from tabloom.operators import rates
 from tabloom.operators import screen
-from tabloom.operators.collapse import collapse
+from tabloom.operators.collapse import MAX_LITERAL_LEVELS, apply_plan
 from tabloom.operators.rank import row_number_within
 from tabloom.session import checkpointed, new_output_dir
 from tabloom.sources.sinks import write_parquet
@@ -242,14 +242,11 @@ class PreparedTable:
             raise ValueError("stats_on must be 'raw' or 'repaired'")
         repaired = repair(raw)
         source = raw if stats_on == "raw" else repaired
-        profile = screening_profile(source)
-        verdict_rows = profile.verdicts().collect()
-        kept = {r["column"] for r in verdict_rows if r["verdict"] == screen.VERDICT_KEPT}
-        self.verdicts = {r["column"]: r["verdict"] for r in verdict_rows}
-        self.categorical = [c for c in CATEGORICAL if c in kept]
-        self.numeric = [c for c in NUMERIC if c in kept]
-        keep = profile.keep_sets(kept=self.categorical).select("column", "value")
-        collapsed = collapse(repaired if repair_rows else raw, keep, self.categorical)
+        plan = screening_profile(source).learn(MAX_LITERAL_LEVELS)
+        self.verdicts = {c: v for c, (_, v) in plan.verdicts.items()}
+        self.categorical = plan.kept(screen.ROLE_CATEGORICAL, CATEGORICAL)
+        self.numeric = plan.kept(screen.ROLE_NUMERIC, NUMERIC)
+        collapsed = apply_plan(repaired if repair_rows else raw, plan, self.categorical)
         cols = self.categorical + self.numeric + [LABEL]
         table = collapsed.select(*cols)
         self.table = table.dropna(how="any", subset=self.numeric + [LABEL])

@@ -55,3 +55,17 @@ def test_collapse_by_join_matches_literal_lists(spark):
     small = sorted(r["c"] for r in collapse(df, keep, ["c"]).collect())
     joined = sorted(r["c"] for r in collapse(df, keep, ["c"], max_literal=0).collect())
     assert small == joined == ["a", "a", "a", "b", "b", "zzz_others"]
+
+
+def test_learned_plan_with_and_without_collected_levels(spark):
+    from tabloom.operators.collapse import apply_plan
+
+    df = table(spark, [("a", 60), ("b", 20), ("c", 10), ("d", 6), ("e", 4)])
+    profile = ScreeningProfile(df, ["c"], ["c"])
+    small = profile.learn(max_levels=100)
+    large = profile.learn(max_levels=0)
+    assert small.levels == {"c": ["a", "b", "c", "d"]} or sorted(small.levels["c"]) == ["a", "b", "c", "d"]
+    assert large.levels is None and large.verdicts == small.verdicts
+    one = sorted(r["c"] for r in apply_plan(df, small, ["c"]).collect())
+    two = sorted(r["c"] for r in apply_plan(df, large, ["c"]).collect())
+    assert one == two and one.count("zzz_others") == 4
