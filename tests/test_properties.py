@@ -95,3 +95,21 @@ def test_screening_rules_match_brute_force(spark, sizes, null_rows):
     verdict = profile.verdicts().collect()[0]["verdict"]
     kept = {r["value"] for r in profile.keep_sets().collect()}
     assert (verdict, kept) == _brute_force(counts)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(min_value=0, max_value=10**12), st.integers(min_value=1, max_value=10**12)),
+                min_size=1, max_size=50))
+def test_rounded_ratio_matches_exact_half_up(spark, pairs):
+    from fractions import Fraction
+
+    from pyspark.sql import functions as F
+
+    from tabloom.functions.numbers import rounded_ratio
+
+    rows = [(min(a, b), b) for a, b in pairs]
+    df = spark.createDataFrame(rows, "a long, b long")
+    got = [r[0] for r in df.select(rounded_ratio(F.col("a"), F.col("b"), 4)).collect()]
+    for (a, b), g in zip(rows, got):
+        units = int(Fraction(a, b) * 10000 + Fraction(1, 2))
+        assert g == units / 10000.0
