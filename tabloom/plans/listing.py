@@ -15,7 +15,7 @@ from tabloom import presets
 from tabloom.functions.cells import blank_placeholders, encode_booleans, split_measure, strip_units, trim_ws
 from tabloom.functions.encode import dummy_columns
 from tabloom.functions.numbers import plain_number
-from tabloom.session import new_output_dir
+from tabloom.session import checkpointed, new_output_dir
 from tabloom.sources import csvline
 from tabloom.sources.sinks import write_delimited, write_parquet, write_text
 from tabloom.sources.tables import read_table
@@ -90,7 +90,7 @@ def listing_head_sample(spark: SparkSession, base: str, n: int = presets.HEAD_SA
     `orderBy(..).limit(n)` plans as a top-k: each task keeps its own n smallest and one
     task merges those, so no full sort of the table happens.
     """
-    sample = load_lines(spark, base).orderBy("line_id").limit(n)
+    sample = checkpointed(load_lines(spark, base).orderBy("line_id").limit(n), "listing_sample_rows")
     path = output or new_output_dir(spark, "listing_sample")
     write_text(sample.coalesce(1), path, "line")
     return sample
@@ -227,7 +227,7 @@ def cleaned_table(lines: DataFrame) -> DataFrame:
 
 def listing_clean(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Clean the listing records and write them as headerless CSV (replacing earlier output)."""
-    table = cleaned_table(load_lines(spark, base))
+    table = checkpointed(cleaned_table(load_lines(spark, base)), "listing_cleaned")
     path = output or new_output_dir(spark, "listing_clean")
     write_delimited(table.drop("line_id"), path)
     return table

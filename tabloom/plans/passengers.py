@@ -15,7 +15,7 @@ from tabloom.functions.cells import trim_ws
 from tabloom.functions.numbers import plain_integer, plain_number
 from tabloom.operators.keys import first_per_key, semi_join_keys
 from tabloom.session import new_output_dir
-from tabloom.sources.sinks import tab_joined, write_text
+from tabloom.sources.sinks import staged_with_text, tab_joined
 from tabloom.sources.tables import read_table, select_positions, split_literal
 
 HEADER = presets.PASSENGER_HEADER
@@ -50,8 +50,7 @@ def passenger_select_columns(spark: SparkSession, base: str, output: str | None
     """Fields 0, 1, 9 and 11 of every raw line ('' past the end), written tab-separated."""
     cut = select_positions(load_lines(spark, base), [0, 1, 9, 11], ",", keep=["line_id"])
     path = output or new_output_dir(spark, "passenger_columns")
-    write_text(cut, path, tab_joined("f0", "f1", "f9", "f11"))
-    return cut
+    return staged_with_text(cut, path, tab_joined("f0", "f1", "f9", "f11"), "passenger_columns")
 
 
 def passenger_first_per_key(spark: SparkSession, base: str) -> DataFrame:
@@ -82,8 +81,7 @@ def passenger_keyed_extract(spark: SparkSession, base: str, output: str | None =
     found = semi_join_keys(lines, keys, "passenger_id", "key")
     out = first_per_key(found, "passenger_id", "line_id").select("passenger_id", "survived")
     path = output or new_output_dir(spark, "passenger_extract")
-    write_text(out, path, tab_joined("passenger_id", "survived"))
-    return out
+    return staged_with_text(out, path, tab_joined("passenger_id", "survived"), "passenger_extract")
 
 
 def passenger_cohort_summary(spark: SparkSession, base: str, match: str = "male") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabloom import presets
 from tabloom.functions.numbers import intraday_return, price_midpoint
 from tabloom.session import new_output_dir
-from tabloom.sources.sinks import tab_joined, write_text
+from tabloom.sources.sinks import staged_with_text, tab_joined
 from tabloom.sources.tables import read_delimited, read_table, split_literal
 
 
@@ -37,8 +37,7 @@ def quote_intraday_return(spark: SparkSession, base: str, output: str | None = N
     path = output or new_output_dir(spark, "quote_returns")
     line = F.format_string("%s\t%s\t%s", F.coalesce("symbol", F.lit("")), F.coalesce("trade_date", F.lit("")),
                            F.coalesce(F.col("return_pct").cast("string"), F.lit("")))
-    write_text(out, path, line)
-    return out
+    return staged_with_text(out, path, line, "quote_returns")
 
 
 def quote_price_midpoint(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
@@ -51,5 +50,4 @@ def quote_price_midpoint(spark: SparkSession, base: str, output: str | None = No
         price_midpoint(F.get(p, 2), F.get(p, 5)).alias("midpoint"),
     )
     path = output or new_output_dir(spark, "quote_midpoints")
-    write_text(out, path, tab_joined("symbol", "trade_date", "midpoint"))
-    return out
+    return staged_with_text(out, path, tab_joined("symbol", "trade_date", "midpoint"), "quote_midpoints")

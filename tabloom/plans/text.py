@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabloom.operators.keys import sum_by_key
 from tabloom.operators.rank import row_number_within
-from tabloom.session import new_output_dir
+from tabloom.session import checkpointed, new_output_dir
 from tabloom.sources.sinks import tab_joined, write_text
 from tabloom.sources.tables import read_table
 
@@ -43,7 +43,7 @@ def text_word_count(spark: SparkSession, base: str, output: str | None = None) -
     """
     counts = word_counts(load_lines(spark, base)).withColumn("__all", F.lit(0))
     ranked = row_number_within(counts, "__all", [F.asc("word")], "rank")
-    out = ranked.select("word", "n", (F.col("rank") + 1).cast("int").alias("rank"))
+    out = checkpointed(ranked.select("word", "n", (F.col("rank") + 1).cast("int").alias("rank")), "word_counts")
     path = output or new_output_dir(spark, "word_counts")
     write_text(out.orderBy("rank"), path, tab_joined("word", "n"))
     return out

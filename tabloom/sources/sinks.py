@@ -43,3 +43,13 @@ def tab_joined(*cols: str | Column) -> Column:
     """Render columns as one tab-separated line; NULL renders as empty text."""
     texts = [(F.col(c) if isinstance(c, str) else c).cast("string") for c in cols]
     return F.concat_ws("\t", *[F.coalesce(t, F.lit("")) for t in texts])
+
+
+def staged_with_text(df: DataFrame, path: str, line: Column, name: str = "result") -> DataFrame:
+    """Stage `df` once in the shared folder, write its text rendering to `path` from the
+    stage, and return the stage: the source is read and computed a single time."""
+    from tabloom.session import checkpointed
+
+    stage = checkpointed(df, name)
+    write_text(stage, path, line)
+    return stage
