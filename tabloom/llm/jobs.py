@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.llm import packing, piece_tokens
+from tabloom.llm import packing, piece_tokens, quality
 from tabloom.sources.tables import table_path
 
 
@@ -43,3 +43,10 @@ def packed_sequences(spark: SparkSession, base: str, tokenizers: str | None = No
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Text statistics of every document and whether the quality rules keep it."""
+    judged = quality.judge(documents(spark, base).select("doc_id", "text", "lang", "source"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "distance")
