@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.llm import packing, piece_tokens, quality
+from tabloom.llm import packing, piece_tokens, quality, secrets
 from tabloom.sources.tables import table_path
 
 
@@ -50,3 +50,12 @@ def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     judged = quality.judge(documents(spark, base).select("doc_id", "text", "lang", "source"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "distance")
+
+
+def secret_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Secrets in every document: counts and a checksum of the pattern findings, and all spans."""
+    found = secrets.find_secrets(documents(spark, base).select("doc_id", "text"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    by_pattern = F.filter("secrets", lambda x: x["kind"] != "learned")
+    return found.select("doc_id", *map(count, secrets.PATTERNS), F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
