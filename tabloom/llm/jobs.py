@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.llm import packing, piece_tokens, quality, secrets
+from tabloom.llm import exact_copies, packing, piece_tokens, quality, secrets
 from tabloom.sources.tables import table_path
 
 
@@ -59,3 +59,10 @@ def secret_spans(spark: SparkSession, base: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
     by_pattern = F.filter("secrets", lambda x: x["kind"] != "learned")
     return found.select("doc_id", *map(count, secrets.PATTERNS), F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def exact_copies_marked(spark: SparkSession, base: str) -> DataFrame:
+    """For every document the one of its exact copies that stays, with a checksum of its text."""
+    docs = documents(spark, base).select(
+        "doc_id", "text", F.sha2(F.encode(F.coalesce("text", F.lit("")), "UTF-8"), 256).alias("text_sha256"))
+    return exact_copies.mark_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
