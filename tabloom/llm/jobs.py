@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.llm import exact_copies, packing, piece_tokens, quality, secrets
+from tabloom.llm import exact_copies, near_copies, packing, piece_tokens, quality, secrets
 from tabloom.sources.tables import table_path
 
 
@@ -66,3 +66,9 @@ def exact_copies_marked(spark: SparkSession, base: str) -> DataFrame:
     docs = documents(spark, base).select(
         "doc_id", "text", F.sha2(F.encode(F.coalesce("text", F.lit("")), "UTF-8"), 256).alias("text_sha256"))
     return exact_copies.mark_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def near_copies_marked(spark: SparkSession, base: str) -> DataFrame:
+    """For every document the smallest id among its near-copies, on three-word shingles at 85 %."""
+    docs = documents(spark, base).select("doc_id", "text")
+    return near_copies.mark_near_copies(docs, words=3, percent=85).select("doc_id", "n_shingles", "component_id", "kept")
