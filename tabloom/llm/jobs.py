@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.llm import exact_copies, near_copies, packing, piece_tokens, quality, secrets
+from tabloom.llm import exact_copies, main_text, near_copies, packing, piece_tokens, quality, secrets
 from tabloom.sources.tables import table_path
 
 
@@ -72,3 +72,9 @@ def near_copies_marked(spark: SparkSession, base: str) -> DataFrame:
     """For every document the smallest id among its near-copies, on three-word shingles at 85 %."""
     docs = documents(spark, base).select("doc_id", "text")
     return near_copies.mark_near_copies(docs, words=3, percent=85).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    pages = main_text.extract_pages(spark.read.parquet(table_path(base, "pages")).select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
