@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.llm import exact_copies, main_text, near_copies, packing, piece_tokens, quality, secrets
+from tabloom.llm import exact_copies, line_runs, main_text, near_copies, packing, piece_tokens, quality, secrets
 from tabloom.sources.tables import table_path
 
 
@@ -78,3 +78,11 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """The main text of every web page and its length in characters."""
     pages = main_text.extract_pages(spark.read.parquet(table_path(base, "pages")).select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_line_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of every document that repeat an earlier run of 50 words or more, and a checksum of the rest."""
+    cleaned = line_runs.remove_repeated_runs(documents(spark, base).select("doc_id", "text"))
+    return cleaned.select(
+        "doc_id", "n_lines", F.size("removed_lines").cast("long").alias("n_removed"), "removed_lines",
+        F.sha2(F.encode(F.coalesce("text", F.lit("")), "UTF-8"), 256).alias("kept_sha256"))
