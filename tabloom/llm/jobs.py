@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.llm import exact_copies, line_runs, main_text, near_copies, packing, piece_tokens, quality, secrets
+from tabloom.llm import exact_copies, licenses, line_runs, main_text, near_copies, packing, piece_tokens, quality, secrets
 from tabloom.sources.tables import table_path
 
 
@@ -86,3 +86,8 @@ def repeated_line_runs(spark: SparkSession, base: str) -> DataFrame:
     return cleaned.select(
         "doc_id", "n_lines", F.size("removed_lines").cast("long").alias("n_removed"), "removed_lines",
         F.sha2(F.encode(F.coalesce("text", F.lit("")), "UTF-8"), 256).alias("kept_sha256"))
+
+
+def license_matches(spark: SparkSession, base: str) -> DataFrame:
+    """License notices in every document, and how much of each notice it holds."""
+    return licenses.find_licenses(documents(spark, base).select("doc_id", "text"), licenses.notices(spark))
