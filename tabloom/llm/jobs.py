@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.llm import exact_copies, licenses, line_runs, main_text, near_copies, packing, piece_tokens, quality, secrets
+from tabloom.llm import exact_copies, licenses, line_runs, main_text, near_copies, packing, piece_tokens, quality, repeated_bytes, secrets
 from tabloom.sources.tables import table_path
 
 
@@ -91,3 +91,13 @@ def repeated_line_runs(spark: SparkSession, base: str) -> DataFrame:
 def license_matches(spark: SparkSession, base: str) -> DataFrame:
     """License notices in every document, and how much of each notice it holds."""
     return licenses.find_licenses(documents(spark, base).select("doc_id", "text"), licenses.notices(spark))
+
+
+def repeated_bytes_removed(spark: SparkSession, base: str) -> DataFrame:
+    """Bytes of every document that repeat earlier ones for 100 bytes or more, and a checksum of the rest."""
+    cleaned = repeated_bytes.remove_repeated_bytes(documents(spark, base).select("doc_id", "text"))
+    lengths = F.transform("removed", lambda x: x["end"] - x["start"])
+    return cleaned.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
