@@ -1,30 +1,27 @@
 """Where jobs keep intermediate and output data.
 
 Jobs write to the shared folder named by the session's `spark.checkpoint.dir`, so that every
-executor can read what another wrote and a lost executor costs only recomputation. A local
-folder is taken only when the session names none, as in a test on one machine.
+executor can read what another wrote and a lost executor costs only recomputation. There is
+no local fallback: a folder on one machine is invisible to the others.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set up once if the session has none."""
-    path = spark.conf.get(_CONF, None)
+    """The session's shared checkpoint folder; an error tells how to name one if it has none."""
+    path = spark.conf.get(_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = tempfile.mkdtemp(prefix="tabloom-")
-        spark.conf.set(_CONF, path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        raise ValueError(
+            f"this job writes intermediate tables: set {_CONF} to a folder that every executor can reach "
+            "when building the session (a local folder will do for a local master)"
+        )
     return path.rstrip("/")
 
 
@@ -33,14 +30,42 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tabloom/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(df, name: str = "stage"):
+def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write `df` as a Parquet table in the shared folder and return it read back.
 
     For a result that later steps read several times: the source is scanned once, the
     lineage is cut, and a lost executor re-reads the table instead of recomputing from the
     source. Parquet is written in one job and read column by column.
     """
-    spark = df.sparkSession
-    path = new_output_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return Stages(df.sparkSession, name).write(df, "table")
+
+
+class Stages:
+    """The stage tables of one run of a job, each written once and dropped when superseded.
+
+    `write` stores a DataFrame as Parquet in a fresh folder of the shared checkpoint folder
+    and returns it read back; `drop` deletes the folder of a table this object wrote, once no
+    later step reads it. Tables that the job's result reads stay.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = new_output_dir(spark, name)
+        self._written: dict[int, tuple[DataFrame, str]] = {}
+
+    def write(self, df: DataFrame, step: str) -> DataFrame:
+        path = f"{self.root}/{len(self._written)}-{step}"
+        df.write.parquet(path)
+        out = self.spark.read.schema(df.schema).parquet(path)
+        self._written[id(out)] = (out, path)
+        return out
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete the folders of tables returned by `write`; others are left alone."""
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        for table in tables:
+            _, path = self._written.get(id(table), (None, None))
+            if path:
+                target = jvm.org.apache.hadoop.fs.Path(path)
+                target.getFileSystem(conf).delete(target, True)
+                self._written[id(table)] = (table, "")
