@@ -97,6 +97,10 @@ def buckets(signature: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
+def _digest(hashes: np.ndarray) -> bytes:
+    return hashlib.blake2b(hashes.tobytes(), digest_size=16).digest()
+
+
 def _sketched(text: Column, words: int) -> Column:
     """Struct (n, digest, buckets): a set's size, the digest that equal sets share, its buckets."""
 
@@ -107,18 +111,22 @@ def _sketched(text: Column, words: int) -> Column:
             sets = [shingles(text, words) for text in texts[at:at + 500]]
             full = [s for s in sets if len(s)]
             own = iter(buckets(signatures(full)) if full else [])
-            out += [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), next(own)) if len(s) else (0, None, None) for s in sets]
+            out += [(len(s), _digest(s), next(own)) if len(s) else (0, None, None) for s in sets]
         return pd.DataFrame(out, columns=["n", "digest", "buckets"])
 
     return sketch(F.coalesce(text, F.lit("")))
 
 
 def _sets(text: Column, words: int) -> Column:
-    @F.pandas_udf("array<long>")
-    def hashes(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingles(text, words).view(np.int64) for text in texts], dtype=object)
+    """Struct (digest, hashes) of a text's shingle set."""
+
+    @F.pandas_udf("digest binary, hashes array<long>")
+    def read(texts: pd.Series) -> pd.DataFrame:
+        sets = [shingles(text, words) for text in texts]
+        return pd.DataFrame({"digest": [_digest(s) for s in sets], "hashes": [s.view(np.int64) for s in sets]})
 
-    return hashes(F.coalesce(text, F.lit("")))
+    # Called so, the function isn't moved below the join that picks the texts.
+    return read.asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
 def mark_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -148,8 +156,8 @@ def mark_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", w
     # Shingle sets of the nodes that share a bucket, from one text of each.
     wanted = members.select("node").distinct().join(nodes.select("node", "low", "digest"), "node")
     texts = docs.select(id_.alias("_key"), F.col(text).alias("_text")).join(wanted, F.col("_key").eqNullSafe(F.col("low")))
-    sets = texts.select("node", "digest", _sketched(F.col("_text"), words)["digest"].alias("_own"), _sets(F.col("_text"), words).alias("set"))
-    sets = stages.write(sets.where("digest = _own").select("node", "set").dropDuplicates(["node"]), "sets")
+    sets = texts.select("node", "digest", _sets(F.col("_text"), words).alias("_own")).where("digest = _own.digest")
+    sets = stages.write(sets.select("node", F.col("_own.hashes").alias("set")).dropDuplicates(["node"]), "sets")
 
     labels = stages.write(members.select("node", F.col("node").alias("component")).distinct(), "labels")
     quiet = round_ = 0

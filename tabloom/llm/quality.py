@@ -127,18 +127,15 @@ def _estimate(moments: DataFrame, keys: list[str], widen: float) -> DataFrame:
                 F.col(f"s{i}_{j}") / F.col("n") - F.col(f"m{i}") * F.col(f"m{j}"))
             cov[f"c{i}_{j}"] = own * widen + (FEATURES[names[i]] ** 2 if i == j else 0.0)
     out = out.withColumns(cov)
-    for i in d:
-        for j in range(i + 1):
-            left = F.col(f"c{i}_{j}")
-            for k in range(j):
-                left = left - F.col(f"l{i}_{k}") * F.col(f"l{j}_{k}")
-            out = out.withColumn(f"l{i}_{j}", F.sqrt(left) if i == j else left / F.col(f"l{j}_{j}"))
+    # Few steps of many columns: every step is analysed anew.
     for j in d:
-        for i in range(j, len(names)):
-            left = F.lit(1.0 if i == j else 0.0)
-            for k in range(j, i):
-                left = left - F.col(f"l{i}_{k}") * F.col(f"w{k}_{j}")
-            out = out.withColumn(f"w{i}_{j}", left / F.col(f"l{i}_{i}"))
+        left = {i: F.col(f"c{i}_{j}") - sum((F.col(f"l{i}_{k}") * F.col(f"l{j}_{k}") for k in range(j)), F.lit(0.0)) for i in d if i >= j}
+        out = out.withColumn(f"l{j}_{j}", F.sqrt(left[j]))
+        if j < len(names) - 1:
+            out = out.withColumns({f"l{i}_{j}": left[i] / F.col(f"l{j}_{j}") for i in d if i > j})
+    for i in d:
+        out = out.withColumns({f"w{i}_{j}": (F.lit(1.0 if i == j else 0.0) - sum(
+            (F.col(f"l{i}_{k}") * F.col(f"w{k}_{j}") for k in range(j, i)), F.lit(0.0))) / F.col(f"l{i}_{i}") for j in range(i + 1)})
     log_det = sum(2 * F.log(f"l{i}_{i}") for i in d)
     kept = [f"m{i}" for i in d] + [f"w{i}_{j}" for i in d for j in range(i + 1)]
     return out.select(*keys, "n_group", *kept, log_det.alias("log_det"))
