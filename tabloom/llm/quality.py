@@ -117,40 +117,34 @@ def _estimate(moments: DataFrame, keys: list[str], widen: float) -> DataFrame:
     With the Cholesky factor L of the covariance, the whitening matrix W is its inverse: the
     squared length of W (x - mean) is the Mahalanobis distance. log_det is the determinant's.
     """
-    names = list(FEATURES)
-    d = range(len(names))
-    out = moments.withColumns({f"m{i}": F.col(f"s{i}") / F.col("n") for i in d})
-    cov = {}
-    for i in d:
-        for j in range(i + 1):
-            own = F.greatest(F.col(f"s{i}_{j}") / F.col("n") - F.col(f"m{i}") * F.col(f"m{j}"), F.lit(0.0)) if i == j else (
-                F.col(f"s{i}_{j}") / F.col("n") - F.col(f"m{i}") * F.col(f"m{j}"))
-            cov[f"c{i}_{j}"] = own * widen + (FEATURES[names[i]] ** 2 if i == j else 0.0)
-    out = out.withColumns(cov)
-    # Few steps of many columns: every step is analysed anew.
+    # Few steps of many columns, written as SQL: every step is analysed anew.
+    floors = [x ** 2 for x in FEATURES.values()]
+    d = range(len(floors))
+    add = lambda frame, columns: frame.withColumns({name: F.expr(text) for name, text in columns.items()})
+    out = add(moments, {f"m{i}": f"s{i} / n" for i in d})
+    out = add(out, {f"c{i}_{j}": f"{widen}D * (s{i}_{j} / n - m{i} * m{j})" for i in d for j in range(i)}
+              | {f"c{i}_{i}": f"{widen}D * greatest(s{i}_{i} / n - m{i} * m{i}, 0D) + {floors[i]}D" for i in d})
     for j in d:
-        left = {i: F.col(f"c{i}_{j}") - sum((F.col(f"l{i}_{k}") * F.col(f"l{j}_{k}") for k in range(j)), F.lit(0.0)) for i in d if i >= j}
-        out = out.withColumn(f"l{j}_{j}", F.sqrt(left[j]))
-        if j < len(names) - 1:
-            out = out.withColumns({f"l{i}_{j}": left[i] / F.col(f"l{j}_{j}") for i in d if i > j})
+        left = {i: " - ".join([f"c{i}_{j}", *[f"l{i}_{k} * l{j}_{k}" for k in range(j)]]) for i in d if i >= j}
+        out = add(out, {f"l{j}_{j}": f"sqrt({left[j]})"})
+        out = add(out, {f"l{i}_{j}": f"({left[i]}) / l{j}_{j}" for i in d if i > j})
     for i in d:
-        out = out.withColumns({f"w{i}_{j}": (F.lit(1.0 if i == j else 0.0) - sum(
-            (F.col(f"l{i}_{k}") * F.col(f"w{k}_{j}") for k in range(j, i)), F.lit(0.0))) / F.col(f"l{i}_{i}") for j in range(i + 1)})
-    log_det = sum(2 * F.log(f"l{i}_{i}") for i in d)
+        out = add(out, {f"w{i}_{i}": f"1 / l{i}_{i}"} | {
+            f"w{i}_{j}": f"-({' + '.join(f'l{i}_{k} * w{k}_{j}' for k in range(j, i))}) / l{i}_{i}" for j in range(i)})
     kept = [f"m{i}" for i in d] + [f"w{i}_{j}" for i in d for j in range(i + 1)]
-    return out.select(*keys, "n_group", *kept, log_det.alias("log_det"))
+    return out.select(*keys, "n_group", *kept, F.expr(" + ".join(f"2 * ln(l{i}_{i})" for i in d)).alias("log_det"))
 
 
 def _distance() -> Column:
-    names = list(FEATURES)
-    apart = [F.col(x) - F.col(f"m{i}") for i, x in enumerate(names)]
-    return sum(F.pow(sum(F.col(f"w{i}_{j}") * apart[j] for j in range(i + 1)), 2.0) for i in range(len(names)))
+    rows = [" + ".join(f"w{i}_{j} * ({x} - m{j})" for j, x in enumerate(list(FEATURES)[: i + 1])) for i in range(len(FEATURES))]
+    return F.expr(" + ".join(f"power({row}, 2)" for row in rows))
 
 
 def _moments() -> list[Column]:
     names = list(FEATURES)
-    sums = [F.count(F.lit(1)).alias("n")] + [F.sum(x).alias(f"s{i}") for i, x in enumerate(names)]
-    return sums + [F.sum(F.col(names[i]) * F.col(names[j])).alias(f"s{i}_{j}") for i in range(len(names)) for j in range(i + 1)]
+    sums = [F.expr(f"sum({x}) AS s{i}") for i, x in enumerate(names)]
+    products = [F.expr(f"sum({names[i]} * {names[j]}) AS s{i}_{j}") for i in range(len(names)) for j in range(i + 1)]
+    return [F.count(F.lit(1)).alias("n"), *sums, *products]
 
 
 def _salted(rows: DataFrame, estimates: DataFrame) -> DataFrame:
