@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on the levels of a pivot's column column; Spark's own pivot has the same guard.
-MAX_PIVOT_LEVELS = 10_000
+# Keys that the levels of one pivot are spread over while its grid is built.
+_SPREAD = 64
 
 
 def class_balance(df: DataFrame, label: str) -> DataFrame:
@@ -34,17 +34,14 @@ def target_rate_pivot(
     column: str,
     label: str,
     fill: float | None = 0.0,
-    max_levels: int = MAX_PIVOT_LEVELS,
 ) -> DataFrame:
     """Long-form two-way table: (row_value, col_value, n, rate) for every pair of a row level
     and a column level present in `df`, NULL being a level of each.
 
-    Built as `groupBy(row).pivot(..)` over the cell counts, then stacked back to rows; the
-    column levels are pivoted by position, so NULL and dotted or clashing level names need
-    no column names. Cells with no rows get n = 0 and rate = `fill`.
+    Cells with no rows get n = 0 and rate = `fill`. Either column may have any number of levels.
     """
     cells = pair_cells(df, [(row, column)], label)
-    out = pivot_cells(cells, fill, max_levels)
+    out = pivot_cells(cells, fill)
     return out.select("row_value", "col_value", "n", "rate")
 
 
@@ -68,55 +65,20 @@ def pair_cells(df: DataFrame, pairs: list[tuple[str, str]], label: str) -> DataF
     )
 
 
-def pivot_cells(cells: DataFrame, fill: float | None = 0.0, max_levels: int = MAX_PIVOT_LEVELS) -> DataFrame:
+def pivot_cells(cells: DataFrame, fill: float | None = 0.0) -> DataFrame:
     """Complete two-way tables from `pair_cells` output: every row level of a pair meets every
     column level of that pair, with n = 0 and rate = `fill` where no row has both.
 
-    Per pair: `groupBy(row_value).pivot(column level index)` over the cell table, stacked back
-    to rows. The column levels are fetched first (at most `max_levels` per pair).
+    The grid is a join of the pair's distinct levels, with the row levels dealt over several keys
+    so that one pair's grid is built by many tasks.
     """
-    sizes = cells.groupBy("pair").agg(F.count_distinct("col_value").alias("k")).collect()
-    too_many = [r["pair"] for r in sizes if r["k"] + 1 > max_levels]
-    if too_many:
-        raise ValueError(f"{', '.join(too_many)}: more than {max_levels} column levels; too many to pivot")
-    levels_by_pair: dict[str, list] = {}
-    for r in cells.select("pair", "col_value").distinct().collect():
-        levels_by_pair.setdefault(r["pair"], []).append(r["col_value"])
-    out = None
-    for pair in sorted(levels_by_pair):
-        levels = sorted(levels_by_pair[pair], key=lambda v: (v is not None, v or ""))
-        one = _pivot_one(cells.filter(F.col("pair") == pair), levels, fill).select(
-            F.lit(pair).alias("pair"), "row_value", "col_value", "n", "rate"
-        )
-        out = one if out is None else out.unionByName(one)
-    if out is None:
-        return cells.sparkSession.createDataFrame([], "pair string, row_value string, col_value string, n bigint, rate double")
-    return out
-
-
-def _pivot_one(cells: DataFrame, levels: list, fill: float | None) -> DataFrame:
-    col_text = F.col("col_value")
-    index = None
-    for i, v in enumerate(levels):
-        cond = col_text.isNull() if v is None else col_text == F.lit(v)
-        index = F.when(cond, F.lit(i)) if index is None else index.when(cond, F.lit(i))
-    base = cells.select("row_value", index.alias("__c"), "n", "p")
-    wide = base.groupBy("row_value").pivot("__c", list(range(len(levels)))).agg(
-        F.sum("n").alias("n"), F.sum("p").alias("p")
-    )
-    slots = F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("i"),
-                F.coalesce(F.col(f"{i}_n"), F.lit(0)).cast("bigint").alias("n"),
-                F.coalesce(F.col(f"{i}_p"), F.lit(0)).cast("bigint").alias("p"),
-            )
-            for i in range(len(levels))
-        ]
-    )
-    names = F.array(*[F.lit(v).cast("string") for v in levels])
-    long = wide.select("row_value", F.inline(slots))
+    rows = cells.select("pair", "row_value").distinct().withColumn("__part", F.pmod(F.xxhash64("row_value"), F.lit(_SPREAD)))
+    columns = cells.select("pair", "col_value").distinct().withColumn("__part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_SPREAD - 1).cast("long"))))
+    grid = rows.join(columns, ["pair", "__part"]).select("pair", "row_value", "col_value")
+    known = cells.select(*[F.col(c).alias(f"__{c}") for c in ("pair", "row_value", "col_value")], "n", "p")
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in ("pair", "row_value", "col_value")]
     rate = F.when(F.col("n") > 0, F.col("p") / F.col("n"))
     if fill is not None:
         rate = rate.otherwise(F.lit(float(fill)))
-    return long.select("row_value", F.get(names, F.col("i")).alias("col_value"), "n", rate.cast("double").alias("rate"))
+    return grid.join(known, same, "left").select(
+        "pair", "row_value", "col_value", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), rate.cast("double").alias("rate"))

@@ -27,8 +27,8 @@ NUMERIC = presets.TELEMETRY_NUMERIC
 FEATURES = presets.TELEMETRY_FEATURES
 
 
-def load(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "telemetry")
+def load(spark: SparkSession, base: str, numbered: bool = False) -> DataFrame:
+    return read_table(spark, base, "telemetry", numbered=numbered)
 
 
 def screening_profile(df: DataFrame) -> screen.ScreeningProfile:

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _UNQUOTED = r'[^",][^,]*+'
 # A whole line of well-formed fields: quoted, unquoted or empty, joined by commas.
-WELL_FORMED = rf"^(?:{_QUOTED}|{_UNQUOTED}|)(?:,(?:{_QUOTED}|{_UNQUOTED}|))*+$"
+WELL_FORMED = rf"^(?:{_QUOTED}|{_UNQUOTED}|)(?:,(?:{_QUOTED}|{_UNQUOTED}|))*+\z"
 # One field per match once a comma is put in front of the line.
 _FIELD = rf",({_QUOTED}|[^,]*+)"
-BLANK = r"(?U)^\s*$"
+BLANK = r"(?U)^\s*\z"
 
 REASON_BLANK = "blank"
 REASON_MALFORMED = "malformed"

@@ -18,7 +18,11 @@ SMALL_SCAN_SPLITS = 4
 MAX_SPREAD = 256
 
 
-def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -> DataFrame:
+# Number of a stored row, fixed by its file's name and its place in it.
+ROW_KEY = "_row_key"
+
+
+def read_table(spark: SparkSession, base: str, name: str, spread: bool = True, numbered: bool = False) -> DataFrame:
     """Load a stored table with its own types.
 
     A Parquet file splits only at row groups, so a small table written as one row group
@@ -27,9 +31,12 @@ def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -
     fewer than the session's cores) is dealt round-robin over the cores (at most
     `MAX_SPREAD` partitions) once, so the CPU-heavy steps after it (stacking dozens of
     columns, regex parsing, model fitting) run in parallel. A larger table is read as it
-    is, so no shuffle is added to large inputs.
+    is, so no shuffle is added to large inputs. `numbered` adds `ROW_KEY`, which tells repeated
+    rows apart and is the same in every session.
     """
     df = spark.read.parquet(table_path(base, name))
+    if numbered:
+        df = df.withColumn(ROW_KEY, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
     if spread:
         cores = min(spark.sparkContext.defaultParallelism, MAX_SPREAD)
         splits = df.rdd.getNumPartitions()

@@ -28,6 +28,7 @@ from tabloom.plans import upload as U
 from tabloom.plans.text import words
 from tabloom.session import new_output_dir
 from tabloom.sources import csvline
+from tabloom.sources.tables import table_path
 
 
 @dataclass
@@ -45,9 +46,11 @@ class FeedSource:
         return reader.parquet(self.folder)
 
 
-def table_source(base: str, name: str) -> FeedSource:
-    """A stored table read as a stream (one file, so one micro-batch when run to the end)."""
-    return FeedSource(base, f"{name}.parquet")
+def table_source(spark: SparkSession, base: str, name: str) -> FeedSource:
+    """A stored table read as a stream: the files of its folder, or its one file."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base, name))
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    return FeedSource(table_path(base, name)) if status.isDirectory() else FeedSource(base, f"{name}.parquet")
 
 
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
@@ -192,7 +195,7 @@ def upload_stream_ingest(spark: SparkSession, base: str, output: str | None = No
     """Stream the upload feed into the typed table; return the reported columns."""
     out = output or new_output_dir(spark, "upload_stream")
     name = "telemetry_upload_lines"
-    ingest_upload_stream(spark, table_source(base, name), f"{out}/table", f"{out}/quarantine",
+    ingest_upload_stream(spark, table_source(spark, base, name), f"{out}/table", f"{out}/quarantine",
                          f"{out}/checkpoint", _schema(spark, base, name))
     return read_ingested(spark, f"{out}/table").select(*U.REPORTED)
 
@@ -202,7 +205,7 @@ def upload_stream_null_ratios(spark: SparkSession, base: str, output: str | None
     the current NULL ratio of each."""
     out = output or new_output_dir(spark, "upload_null_ratios")
     name = "telemetry_upload_lines"
-    upload_null_count_stream(spark, table_source(base, name), f"{out}/changes", f"{out}/checkpoint",
+    upload_null_count_stream(spark, table_source(spark, base, name), f"{out}/changes", f"{out}/checkpoint",
                              _schema(spark, base, name))
     return read_null_ratios(spark, f"{out}/changes")
 
@@ -210,7 +213,7 @@ def upload_stream_null_ratios(spark: SparkSession, base: str, output: str | None
 def text_word_count_stream(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Stream text lines through running word counts; return the current count per word."""
     out = output or new_output_dir(spark, "word_count_stream")
-    word_count_stream(spark, table_source(base, "text_lines"), f"{out}/changes", f"{out}/checkpoint",
+    word_count_stream(spark, table_source(spark, base, "text_lines"), f"{out}/changes", f"{out}/checkpoint",
                       _schema(spark, base, "text_lines"))
     return latest(spark, f"{out}/changes", ["word"], ["n"])
 
@@ -219,6 +222,6 @@ def listing_stream_profile(spark: SparkSession, base: str, output: str | None =
     """Stream listing lines through running (field, value) counts; return the current
     missing and distinct-value profile of every field."""
     out = output or new_output_dir(spark, "listing_stream_profile")
-    listing_value_stream(spark, table_source(base, "listing_lines"), f"{out}/changes", f"{out}/checkpoint",
+    listing_value_stream(spark, table_source(spark, base, "listing_lines"), f"{out}/changes", f"{out}/checkpoint",
                          _schema(spark, base, "listing_lines"))
     return read_listing_profile(spark, f"{out}/changes")

@@ -79,3 +79,38 @@ def test_command_line_lists_and_runs_jobs(spark, data_dir, tmp_path, capsys):
     out = str(tmp_path / "shape")
     assert main(["telemetry_shape", os.path.join(data_dir, "sf0.001"), "--output", out]) == 0
     assert spark.read.parquet(out).collect()[0].n_columns == 83
+
+
+def test_line_end_inside_a_value_is_not_overlooked(spark):
+    from tabloom.sources import csvline, typed
+
+    # Lines as a Windows program would leave them, made up for the test.
+    df = spark.createDataFrame([("1\r", '"c"\r'), ("1", '"c"')], "n string, line string")
+    got = df.select(typed.typed_value(df.n, "int").alias("n"), csvline.is_well_formed(df.line).alias("ok")).collect()
+    assert [tuple(r) for r in got] == [(None, False), (1, True)]
+
+
+def test_pivot_of_many_levels_is_complete(spark):
+    from tabloom.operators.rates import target_rate_pivot
+
+    df = spark.range(10_050).selectExpr("id % 2 AS r", "id AS c", "1 AS y")
+    out = target_rate_pivot(df, "r", "c", "y")
+    assert out.count() == 2 * 10_050 and out.where("n = 1 and rate = 1.0").count() == 10_050
+
+
+def test_streams_read_tables_of_several_files(spark, data_dir, tmp_path):
+    from tabloom.plans import text
+    from tabloom.streaming import feeds
+
+    spark.read.parquet(f"{data_dir}/sf0.001/text_lines.parquet").repartition(3).write.parquet(f"{tmp_path}/text_lines.parquet")
+    streamed = feeds.text_word_count_stream(spark, str(tmp_path)).select("word", "n")
+    batch = text.text_word_count(spark, str(tmp_path)).select("word", "n")
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_split_does_not_depend_on_partitions(spark, data_dir):
+    from tabloom.plans import models, telemetry
+
+    rows = telemetry.load(spark, f"{data_dir}/sf0.001", numbered=True)
+    one, many = (models.random_split(rows.repartition(n)).groupBy("_row_key", "split").count() for n in (1, 7))
+    assert one.exceptAll(many).isEmpty() and rows.select("_row_key").distinct().count() == rows.count()

@@ -78,7 +78,7 @@ def test_fit_reports_one_row_per_split_covering_the_data(spark, base):
 
 def test_encoded_features_round_trip_numerics_and_blocks(spark, base):
     enc = models.telemetry_encode_features(spark, base)
-    data = models.ModelData(telemetry.load(spark, base))
+    data = models.ModelData(telemetry.load(spark, base, numbered=True))
     k = len(data.numeric)
     rows = enc.collect()
     assert len({r.n_features for r in rows}) == 1
@@ -154,7 +154,7 @@ def test_keyed_split_ignores_partitioning(spark):
 @pytest.mark.parametrize("job", ["telemetry_fit_logistic", "telemetry_fit_forest"])
 def test_fits_beat_the_test_majority_class(spark, base, job):
     out = {r.split: r for r in getattr(models, job)(spark, base).collect()}
-    data = models.ModelData(telemetry.load(spark, base))
+    data = models.ModelData(telemetry.load(spark, base, numbered=True))
     test = data.split("test").groupBy(presets.TELEMETRY_LABEL).count().collect()
     majority = max(r["count"] for r in test) / sum(r["count"] for r in test)
     assert out["test"].weighted_recall >= 100 * majority - 1
