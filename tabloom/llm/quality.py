@@ -48,14 +48,13 @@ def statistics(text: Column, docs: DataFrame) -> DataFrame:
     out = docs.withColumns({
         "_words": words, "_lines": lines, "_chars": F.translate(filled, " \t\n\x0b\x0c\r", ""),
     })
-    # Windows in order of their words: equal ones are neighbours.
+    # Windows in order of a 64-bit hash of their words: equal ones are neighbours.
     at = lambda k: F.get("_words", k)
     windows = F.transform(F.sequence(F.lit(0), F.size("_words") - 3), lambda i: F.struct(
-        at(i).alias("a"), at(i + 1).alias("b"), at(i + 2).alias("c"), i.alias("i")))
+        F.xxhash64(at(i), at(i + 1), at(i + 2)).alias("hash"), i.alias("i")))
     out = out.withColumn("_sorted", F.when(F.size("_words") >= 3, F.sort_array(windows)))
-    same = lambda x, k: F.coalesce(
-        F.struct(x["a"], x["b"], x["c"]) == F.struct(*[F.get("_sorted", k)[c] for c in "abc"]), F.lit(False))
-    repeated = F.filter("_sorted", lambda x, k: F.when(k > 0, same(x, k - 1)).otherwise(False) | same(x, k + 1))
+    near = lambda k: F.get("_sorted", k)["hash"]
+    repeated = F.filter("_sorted", lambda x, k: F.coalesce(x["hash"] == near(k + 1), F.lit(False)) | ((k > 0) & (x["hash"] == near(k - 1))))
     out = out.withColumn("_starts", F.sort_array(F.transform(repeated, lambda x: x["i"])))
     covered = F.transform("_starts", lambda i, k: F.least(F.lit(3), F.coalesce(F.get("_starts", k + 1) - i, F.lit(3))))
     long = lambda c: c.cast("long")
