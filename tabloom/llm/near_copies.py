@@ -4,8 +4,14 @@ One hash of every shingle fills all bins of a signature; empty bins borrow from
 fixed random walks (optimal densification), so short texts get full signatures. Bands of bins
 put similar texts into common buckets. Within a bucket, all members are compared with one hub
 only: a bucket of n texts gives n - 1 pairs. Every compared pair is decided on the full shingle
-sets. New hubs are drawn, and texts compared with hubs outside their own component, until rounds
-bring no more links, so that a text unlike one hub still meets the others.
+sets. New hubs are drawn, and texts compared with hubs outside their own component, until a round
+brings few links. A last round then compares what is left: the members of a bucket that are still
+in different components. So no link between texts that share a bucket is lost.
+
+Parity sketches save most comparisons of full sets. A set's sketch holds, for each of 1,024
+cells, whether an odd number of its shingles fall there. Two sketches differ in at most as many
+cells as the sets differ in shingles, so a pair whose sketches differ in more than a link allows
+is certainly none.
 """
 
 from __future__ import annotations
@@ -24,8 +30,10 @@ from tabloom.session import Stages
 #: Bins of a signature (a prime, so that every walk meets all bins), and bins in a band. Texts of
 #: similarity 0.8 share no bucket with a probability of 4 in a million, of 0.85 with 1 in 10^8.
 BINS, BAND = 251, 6
-#: Rounds of hubs that must pass without a new link.
-QUIET_ROUNDS = 2
+#: 64-bit numbers in the parity sketch of a set.
+PARITY = 16
+#: Rounds of hubs go on while they link at least this share of the texts that have candidates.
+BUSY_SHARE = 0.05
 REMEMBER_WORDS = 500_000
 
 
@@ -97,22 +105,38 @@ def buckets(signature: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
+def parities(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of PARITY numbers per set of hashes."""
+    cells = 64 * PARITY
+    at = np.concatenate([(s % np.uint64(cells)).astype(np.int64) + i * cells for i, s in enumerate(sets)])
+    odd = (np.bincount(at, minlength=len(sets) * cells) & 1).astype(np.uint8)
+    return np.packbits(odd).view(np.int64).reshape(-1, PARITY)
+
+
+def _may_link(percent: int) -> Column:
+    """Whether sizes and parity sketches of a pair leave room for a link."""
+    n, hub_n = F.col("n").cast("long"), F.col("hub_n").cast("long")
+    differ = sum((F.bit_count(F.get("parity", i).bitwiseXOR(F.get("hub_parity", i))) for i in range(PARITY)), F.lit(0))
+    return (100 * F.least(n, hub_n) >= percent * F.greatest(n, hub_n)) & (
+        (100 + percent) * differ <= (100 - percent) * (n + hub_n))
+
+
 def _digest(hashes: np.ndarray) -> bytes:
     return hashlib.blake2b(hashes.tobytes(), digest_size=16).digest()
 
 
 def _sketched(text: Column, words: int) -> Column:
-    """Struct (n, digest, buckets): a set's size, the digest that equal sets share, its buckets."""
+    """Struct (n, digest, parity, buckets): a set's size, the digest that equal sets share, its sketch and buckets."""
 
-    @F.pandas_udf("n long, digest binary, buckets array<long>")
+    @F.pandas_udf("n long, digest binary, parity array<long>, buckets array<long>")
     def sketch(texts: pd.Series) -> pd.DataFrame:
         out = []
         for at in range(0, len(texts), 500):
             sets = [shingles(text, words) for text in texts[at:at + 500]]
             full = [s for s in sets if len(s)]
-            own = iter(buckets(signatures(full)) if full else [])
-            out += [(len(s), _digest(s), next(own)) if len(s) else (0, None, None) for s in sets]
-        return pd.DataFrame(out, columns=["n", "digest", "buckets"])
+            own = iter(zip(parities(full), buckets(signatures(full)), strict=True) if full else [])
+            out += [(len(s), _digest(s), *next(own)) if len(s) else (0, None, None, None) for s in sets]
+        return pd.DataFrame(out, columns=["n", "digest", "parity", "buckets"])
 
     return sketch(F.coalesce(text, F.lit("")))
 
@@ -129,6 +153,32 @@ def _sets(text: Column, words: int) -> Column:
     return read.asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
+def _hub_pairs(placed: DataFrame, round_: int) -> DataFrame:
+    """Every member of a bucket with the bucket's hub of this round, if in another component."""
+    # The first hubs are the same text in as many buckets as possible, later ones differ.
+    draw = F.xxhash64("node", F.lit(round_), *(["bucket"] if round_ else []))
+    hubs = placed.groupBy("bucket").agg(F.min(F.struct(draw.alias("draw"), "node", "n", "parity", "component")).alias("h"))
+    return placed.join(hubs, "bucket").where(F.col("component") != F.col("h.component")).select(
+        "node", "n", "parity", "component", F.col("h.node").alias("hub"), F.col("h.n").alias("hub_n"),
+        F.col("h.parity").alias("hub_parity"), F.col("h.component").alias("to"))
+
+
+def _all_open_pairs(placed: DataFrame) -> DataFrame:
+    """All pairs of bucket members in different components.
+
+    One of the two always lies outside the bucket's largest component, so only those members
+    are joined with the others: a bucket that one large group fills costs no more than its rest.
+    """
+    parts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
+    open_ = parts.groupBy("bucket").agg(F.count(F.lit(1)).alias("parts"), F.max(F.struct("size", "component")).alias("main"))
+    left = placed.join(open_.where("parts > 1"), "bucket").withColumn("outside", F.col("component") != F.col("main.component"))
+    hubs = left.where("outside").select(
+        "bucket", F.col("node").alias("hub"), F.col("n").alias("hub_n"), F.col("parity").alias("hub_parity"),
+        F.col("component").alias("to"))
+    return left.join(hubs, "bucket").where("component <> to AND (NOT outside OR node < hub)").select(
+        "node", "n", "parity", "component", "hub", "hub_n", "hub_parity", "to")
+
+
 def mark_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Every row of `docs`, without its text, with n_shingles, component_id and kept.
 
@@ -146,10 +196,10 @@ def mark_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", w
     sketched = stages.write(docs.select(*own, _sketched(F.col(text), words).alias("_s")).select(*own, "_s.*"), "sketches")
     # Texts with equal sets are one node. A node's number is fixed by storing it.
     nodes = sketched.where("n > 0").groupBy("digest").agg(
-        F.min(id_).alias("low"), F.first("n").alias("n"), F.first("buckets").alias("buckets"))
+        F.min(id_).alias("low"), F.first("n").alias("n"), F.first("parity").alias("parity"), F.first("buckets").alias("buckets"))
     nodes = stages.write(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-    members = nodes.select("node", "n", F.explode("buckets").alias("bucket"))
+    members = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
     members = stages.write(members.join(shared, "bucket"), "members")
 
@@ -159,32 +209,31 @@ def mark_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", w
     sets = texts.select("node", "digest", _sets(F.col("_text"), words).alias("_own")).where("digest = _own.digest")
     sets = stages.write(sets.select("node", F.col("_own.hashes").alias("set")).dropDuplicates(["node"]), "sets")
 
-    labels = stages.write(members.select("node", F.col("node").alias("component")).distinct(), "labels")
-    quiet = round_ = 0
-    while quiet < QUIET_ROUNDS:
+    labels = members.select("node").distinct().join(nodes.select("node", "n", "parity"), "node")
+    labels = stages.write(labels.withColumn("component", F.col("node")), "labels")
+    busy = BUSY_SHARE * labels.count()
+    round_, last = 0, False
+    while True:
         placed = members.join(labels, "node")
-        me = F.struct(F.xxhash64("node", F.lit(round_), *(["bucket"] if round_ else [])).alias("draw"), "node", "n", "component")
-        hubs = placed.groupBy("bucket").agg(F.min(me).alias("hub"))
-        pairs = placed.join(hubs, "bucket").where(
-            (F.col("component") != F.col("hub.component"))
-            & (100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n")))
-        pairs = pairs.select("node", F.col("hub.node").alias("hub"), "component", F.col("hub.component").alias("to")).distinct()
+        pairs = (_all_open_pairs(placed) if last else _hub_pairs(placed, round_)).where(_may_link(percent))
+        pairs = pairs.select("node", "hub", "component", "to").distinct()
         both = pairs.join(sets, "node").join(sets.select(F.col("node").alias("hub"), F.col("set").alias("hub_set")), "hub")
         common = F.size(F.array_intersect("set", "hub_set"))
         linked = both.where(100 * common >= percent * (F.size("set") + F.size("hub_set") - common))
         links = stages.write(linked.select(F.col("component").alias("u"), F.col("to").alias("v")), "links")
         round_ += 1
-        if links.isEmpty():
-            quiet += 1
-            continue
-        quiet = 0
-        merged = components(links, stages)
-        then = labels.join(merged.select(F.col("node").alias("component"), F.col("component").alias("_to")), "component", "left")
-        labels = stages.write(then.select("node", F.coalesce("_to", "component").alias("component")), "labels")
+        found = links.count()
+        if found:
+            merged = components(links, stages)
+            then = labels.join(merged.select(F.col("node").alias("component"), F.col("component").alias("_to")), "component", "left")
+            labels = stages.write(then.select("node", "n", "parity", F.coalesce("_to", "component").alias("component")), "labels")
+        if last:
+            break
+        last = found <= busy
 
     named = nodes.select("node", "digest", "low").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = named.groupBy("component").agg(F.min("low").alias("component_id"))
     named = named.join(lowest, "component").select("digest", "component_id")
-    out = sketched.drop("buckets").join(named, "digest", "left").select(
+    out = sketched.drop("parity", "buckets").join(named, "digest", "left").select(
         *own, F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(id_).alias("component_id"))
     return out.withColumn("kept", id_.eqNullSafe(F.col("component_id")))
