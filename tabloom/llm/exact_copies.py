@@ -1,6 +1,6 @@
 """Exact duplicates by radix partitioning from the first byte on.
 
-Texts start in one group and are split by successive stretches of bytes. A group that is down to
+Texts of equal length start as a group and are split by successive stretches of bytes. A group that is down to
 one document, or whose texts have ended, is settled; only the others are split further. What is
 compared is the bytes themselves, never a digest. Stretches grow from round to round, so the
 number of rounds follows the logarithm of the longest repeated text.
@@ -33,7 +33,8 @@ def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     """
     stages = Stages(docs.sparkSession, "copies")
     own = [f"`{c}`" for c in docs.columns if c not in (text, "keep_id", "group_size", "kept")]
-    rest = docs.select(*own, F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8").alias("_bytes"), F.lit(0).cast("long").alias("_group"))
+    rest = docs.select(*own, F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8").alias("_bytes"))
+    rest = rest.withColumn("_group", F.octet_length("_bytes").cast("long"))
     settled, start, width = [], 1, FIRST
     while True:
         rest = rest.withColumn("_part", F.substring("_bytes", start, width))
