@@ -193,10 +193,12 @@ def mark_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", w
     stages = Stages(docs.sparkSession, "near")
     own = [f"`{c}`" for c in docs.columns if c not in (text, "n_shingles", "component_id", "kept")]
     id_ = F.col(f"`{key}`")
-    sketched = stages.write(docs.select(*own, _sketched(F.col(text), words).alias("_s")).select(*own, "_s.*"), "sketches")
+    # The input's columns travel in one struct, where their names can't clash with ours.
+    row, row_id = F.struct(*own).alias("row"), F.col(f"row.`{key}`")
+    sketched = stages.write(docs.select(row, _sketched(F.col(text), words).alias("_s")).select("row", "_s.*"), "sketches")
     # Texts with equal sets are one node. A node's number is fixed by storing it.
     nodes = sketched.where("n > 0").groupBy("digest").agg(
-        F.min(id_).alias("low"), F.first("n").alias("n"), F.first("parity").alias("parity"), F.first("buckets").alias("buckets"))
+        F.min(row_id).alias("low"), F.first("n").alias("n"), F.first("parity").alias("parity"), F.first("buckets").alias("buckets"))
     nodes = stages.write(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
@@ -235,5 +237,5 @@ def mark_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", w
     lowest = named.groupBy("component").agg(F.min("low").alias("component_id"))
     named = named.join(lowest, "component").select("digest", "component_id")
     out = sketched.drop("parity", "buckets").join(named, "digest", "left").select(
-        *own, F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(id_).alias("component_id"))
+        "row.*", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(row_id).alias("component_id"))
     return out.withColumn("kept", id_.eqNullSafe(F.col("component_id")))
