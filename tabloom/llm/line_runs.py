@@ -2,10 +2,12 @@
 
 The corpus is seen as sequences of line numbers, and its suffixes are ranked by prefix doubling:
 ranks of runs of 2^k lines, taken in pairs, give those of 2^(k+1). Suffixes with equal ranks
-share a common prefix of that many lines. For every line the shortest run from there on with
-enough words is looked up in the ranks; where an equal run begins earlier in the corpus, the run
-is a later copy and its lines are deleted. The union of such runs is every maximal repeated run
-with enough words, except for its first occurrence.
+share a common prefix of that many lines. For every line the shortest runs with enough words that
+start there and that end there are looked up in the ranks; where an equal run begins earlier in the
+corpus, the run is a later copy and its lines are deleted. The union of such runs is every maximal
+repeated run with enough words, except for its first occurrence: a line with enough words from the
+maximal run's start up to it ends a shortest run within, and any other lies in the one that starts
+where the maximal run does.
 """
 
 from __future__ import annotations
@@ -25,20 +27,26 @@ MIN_WORDS = 50
 
 
 def _runs(text: Column, min_words: int) -> Column:
-    """Array of (place, line, digest, need) of the lines with words: the place among them, the line
-    number, the line's 128-bit digest, and how many lines from there on have enough words."""
+    """Array of (place, line, digest, needs) of the lines with words: the place among them, the line
+    number, the line's 128-bit digest, and the lengths in lines of the runs to look up from there on:
+    the shortest one with enough words, and those that are the shortest up to their last line."""
 
-    @F.pandas_udf("array<struct<place:int,line:int,digest:binary,need:int>>")
+    @F.pandas_udf("array<struct<place:int,line:int,digest:binary,needs:array<int>>>")
     def read(texts: pd.Series) -> pd.Series:
         out = []
         for text in texts:
             lines = [(i, line.encode("utf-8", "surrogatepass")) for i, line in enumerate(text.split("\n"))]
             lines = [(i, line, n) for i, line in lines if (n := len(line.split()))]
             sums = np.cumsum([0] + [n for *_, n in lines])
-            need = np.searchsorted(sums, sums[:-1] + min_words) - np.arange(len(lines))
+            ends = np.searchsorted(sums, sums[:-1] + min_words).tolist()
+            starts = (np.searchsorted(sums, sums[1:] - min_words, "right") - 1).tolist()
+            needs: list[set[int]] = [{end - p} if end <= len(lines) else set() for p, end in enumerate(ends)]
+            for end, start in enumerate(starts, 1):
+                if start >= 0:
+                    needs[start].add(end - start)
             out.append([
-                {"place": p, "line": i, "digest": hashlib.blake2b(line, digest_size=16).digest(), "need": int(k) if p + k <= len(lines) else 0}
-                for p, ((i, line, _), k) in enumerate(zip(lines, need, strict=True))])
+                {"place": p, "line": i, "digest": hashlib.blake2b(line, digest_size=16).digest(), "needs": sorted(k)}
+                for p, ((i, line, _), k) in enumerate(zip(lines, needs, strict=True))])
         return pd.Series(out, dtype=object)
 
     return read(F.coalesce(text, F.lit("")))
@@ -56,15 +64,16 @@ def _ranks(rows: DataFrame, by: list[str], stages: Stages) -> DataFrame:
 def later_copies(lines: DataFrame, longest: int, stages: Stages) -> DataFrame:
     """(row, place, need) of every run of `need` lines that also begins earlier.
 
-    `lines` has row, key, place, digest and need; need is 0 where too few words follow and is
-    `longest` at most. Earlier: a smaller key, then row, then place.
+    `lines` has row, key, place, digest and needs, the lengths of the runs from there on to look
+    up, `longest` at most. Earlier: a smaller key, then row, then place.
     """
-    ranked = stages.write(lines.join(_ranks(lines, ["digest"], stages), "digest").select("row", "key", "place", "need", "rank"), "level")
+    ranked = stages.write(lines.join(_ranks(lines, ["digest"], stages), "digest").select("row", "key", "place", "needs", "rank"), "level")
     found, width = [], 1
     while True:
         # Runs of width to 2 * width - 1 lines are two runs of `width` lines that may overlap.
         ends = ranked.select("row", F.col("place").alias("_end"), F.col("rank").alias("end_rank"))
-        here = ranked.where((F.col("need") >= width) & (F.col("need") < 2 * width))
+        here = ranked.select("row", "key", "place", "rank", F.explode("needs").alias("need"))
+        here = here.where((F.col("need") >= width) & (F.col("need") < 2 * width))
         found.append(here.withColumn("_end", F.col("place") + F.col("need") - width).join(ends, ["row", "_end"]).drop("_end"))
         width *= 2
         if width > longest:
@@ -73,7 +82,7 @@ def later_copies(lines: DataFrame, longest: int, stages: Stages) -> DataFrame:
         pairs = ranked.join(after, ["row", "place"])
         pairs = pairs.withColumnRenamed("rank", "first")
         longer = _ranks(pairs, ["first", "end_rank"], stages)
-        ranked = stages.write(pairs.join(longer, ["first", "end_rank"]).select("row", "key", "place", "need", "rank"), "level")
+        ranked = stages.write(pairs.join(longer, ["first", "end_rank"]).select("row", "key", "place", "needs", "rank"), "level")
     runs = reduce(DataFrame.unionByName, found)
     runs = stages.write(runs.withColumn("_at", F.struct("key", "row", "place")), "runs")
     first = runs.groupBy("need", "rank", "end_rank").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
