@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.llm import exact_copies, licenses, line_runs, main_text, near_copies, packing, piece_tokens, quality, repeated_bytes, secrets
+from tabloom.llm import exact_copies, licenses, line_quality, line_runs, main_text, near_copies, packing, piece_tokens, quality, repeated_bytes, secrets
 from tabloom.sources.tables import table_path
 
 
@@ -101,3 +101,14 @@ def repeated_bytes_removed(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """A quality score for every document, learned from four fifths of the labelled ones; the rest,
+    chosen by the checksum of the id, are held out to measure it."""
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0).alias("held_out")
+    docs = documents(spark, base).select("doc_id", "text", held_out)
+    labels = spark.read.parquet(table_path(base, "labels")).select("doc_id", "quality")
+    field = line_quality.fit(docs.where("not held_out").join(labels, "doc_id"))
+    scored = docs.select("doc_id", "held_out", line_quality.quality_score(F.col("text"), field).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
