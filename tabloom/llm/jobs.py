@@ -109,6 +109,6 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0).alias("held_out")
     docs = documents(spark, base).select("doc_id", "text", held_out)
     labels = spark.read.parquet(table_path(base, "labels")).select("doc_id", "quality")
-    field = line_quality.fit(docs.where("not held_out").join(labels, "doc_id"))
+    field = line_quality.fit(docs.where("not held_out"), labels)
     scored = docs.select("doc_id", "held_out", line_quality.quality_score(F.col("text"), field).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

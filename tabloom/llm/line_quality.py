@@ -168,22 +168,24 @@ def train(features: np.ndarray, per_text: np.ndarray, size: np.ndarray, labels:
     return field
 
 
-def sample(labelled: DataFrame, text: str, label: str, most: int = MAX_DOCUMENTS) -> DataFrame:
-    """Up to `most` different texts with their usual label, chosen by checksum, so that copies of
-    one text count once. Only checksums and labels are shuffled to choose them."""
-    known = labelled.where(F.col(label).isNotNull()).select(
-        F.xxhash64(F.coalesce(text, F.lit(""))).alias("_sum"), F.coalesce(text, F.lit("")).alias("_text"), F.col(label).alias("_label"))
+def sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, most: int = MAX_DOCUMENTS) -> DataFrame:
+    """Up to `most` different labelled texts with their usual label, chosen by checksum, so that
+    copies of one text count once. Only checksums are shuffled to choose them."""
+    checksum = F.xxhash64(F.coalesce(text, F.lit(""))).alias("_sum")
+    known = docs.select(F.col(key).alias("_key"), checksum).join(
+        labels.select(F.col(key).alias("_key"), F.col(label).alias("_label")).where("_label is not null"), "_key")
     chosen = known.groupBy("_sum").agg((F.avg("_label") >= 0.5).cast("int").alias("_good")).orderBy("_sum").limit(most)
+    texts = docs.select(checksum, F.coalesce(text, F.lit("")).alias("_text"))
     # At most `most` rows of two numbers are sent to every task.
-    return known.join(F.broadcast(chosen), "_sum").groupBy("_sum", "_good").agg(F.first("_text").alias("_text"))
+    return texts.join(F.broadcast(chosen), "_sum").groupBy("_sum", "_good").agg(F.first("_text").alias("_text"))
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "quality", most: int = MAX_DOCUMENTS) -> LineField:
-    """Train the field on at most `most` different texts of a table with labels 1 (good) and 0.
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", most: int = MAX_DOCUMENTS) -> LineField:
+    """Train the field on at most `most` different texts that `labels` calls 1 (good) or 0 by `key`.
 
-    Rows without a label are left out; a NULL text counts as empty.
+    Documents without a label are left out; a NULL text counts as empty.
     """
-    rows = sample(labelled, text, label, most).select("_text", "_good").toArrow()
+    rows = sample(docs, labels, key, text, label, most).select("_text", "_good").toArrow()
     texts = rows["_text"].combine_chunks()
     features, per_text, size = line_features(texts)
     return train(features, per_text, size, rows["_good"].to_numpy().astype(int))

@@ -46,11 +46,12 @@ def test_scores_of_held_out_documents(spark, data_dir):
 def test_copies_count_once_and_single_labels_are_enough(spark):
     good, bad = "A plain line of words.\nAnd one more of them.", "BUY!! NOW!! $$$ $$$\n$$$ $$$ NOW!!"
     rows = [(good, 1)] * 50 + [(bad, 0), (None, 0), ("Some other words.", 1), ("unlabelled", None)]
-    table = spark.createDataFrame(rows, "text string, quality int")
-    assert line_quality.sample(table, "text", "quality").count() == 4
-    assert line_quality.sample(table, "text", "quality", 2).count() == 2
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id int, text string, quality int")
+    docs, labels = table.drop("quality"), table.drop("text")
+    assert line_quality.sample(docs, labels, "doc_id", "text", "quality").count() == 4
+    assert line_quality.sample(docs, labels, "doc_id", "text", "quality", 2).count() == 2
     score = lambda field: [r[0] for r in table.select(line_quality.quality_score(F.col("text"), field)).collect()]
-    scores = score(line_quality.fit(table))
+    scores = score(line_quality.fit(docs, labels))
     assert scores[0] > 0.5 > scores[50]
-    assert min(score(line_quality.fit(table.where("quality = 1")))) > 0.9
-    assert set(score(line_quality.fit(table.limit(0)))) == {0.5}
+    assert min(score(line_quality.fit(docs, labels.where("quality = 1")))) > 0.9
+    assert set(score(line_quality.fit(docs, labels.limit(0)))) == {0.5}
