@@ -28,6 +28,25 @@ def target_rates(df: DataFrame, columns: list[str], label: str) -> DataFrame:
     return agg.withColumn("rate", F.col("positives") / F.col("n"))
 
 
+def mutual_information(df: DataFrame, columns: list[str], label: str) -> DataFrame:
+    """(column, n_levels, gain): how many bits each column's value tells about the label.
+
+    gain sums p(v, y) log2(p(v, y) / (p(v) p(y))) over the pairs of a value and a label that occur
+    together, NULL being a value. All columns are stacked and counted in one scan; the rest works on
+    those counts. No rows give no output.
+    """
+    text = df.select(*[F.col(c).cast("string").alias(c) for c in columns], F.col(label).alias("_y"))
+    cells = text.unpivot(["_y"], columns, "column", "value").groupBy("column", "value", "_y").agg(F.count(F.lit(1)).alias("_n"))
+    # With n rows in all: gain = (sum of n log n over cells, less that over values and labels) / n + log n.
+    bits = lambda n: n * F.log2(n)
+    per_value = cells.groupBy("column", "value").agg(F.sum("_n").alias("_rows"), F.sum(bits(F.col("_n"))).alias("_cells"))
+    values = per_value.groupBy("column").agg(
+        F.count(F.lit(1)).alias("n_levels"), F.sum("_rows").alias("_rows"), F.sum(F.col("_cells") - bits(F.col("_rows"))).alias("_joint"))
+    labels = cells.groupBy("column", "_y").agg(F.sum("_n").alias("_rows")).groupBy("column").agg(F.sum(bits(F.col("_rows"))).alias("_labels"))
+    gain = (F.col("_joint") - F.col("_labels")) / F.col("_rows") + F.log2("_rows")
+    return values.join(labels, "column").select("column", "n_levels", gain.alias("gain"))
+
+
 def target_rate_pivot(
     df: DataFrame,
     row: str,

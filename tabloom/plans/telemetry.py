@@ -19,7 +19,7 @@ from tabloom.operators.collapse import MAX_LITERAL_LEVELS, apply_plan
 from tabloom.operators.rank import row_number_within
 from tabloom.session import checkpointed, new_output_dir
 from tabloom.sources.sinks import write_parquet
-from tabloom.sources.tables import read_table
+from tabloom.sources.tables import ROW_KEY, read_table
 
 LABEL = presets.TELEMETRY_LABEL
 CATEGORICAL = presets.TELEMETRY_CATEGORICAL
@@ -234,22 +234,27 @@ class PreparedTable:
     feature, and the kept levels. With `repair_rows=True` the two repairs are applied to the
     rows before the keep-sets are; with `repair_rows=False` raw values are recoded as they are. Kept
     categoricals are collapsed to text, and rows with a NULL or NaN label or kept numeric are
-    dropped. Column order: categoricals, numerics, label.
+    dropped. Column order: categoricals, numerics, label. `every_row` keeps incomplete rows and
+    all numeric columns as well.
     """
 
-    def __init__(self, raw: DataFrame, stats_on: str = "raw", repair_rows: bool = True):
+    def __init__(self, raw: DataFrame, stats_on: str = "raw", repair_rows: bool = True, every_row: bool = False):
         if stats_on not in ("raw", "repaired"):
             raise ValueError("stats_on must be 'raw' or 'repaired'")
         repaired = repair(raw)
         source = raw if stats_on == "raw" else repaired
-        plan = screening_profile(source).learn(MAX_LITERAL_LEVELS)
-        self.verdicts = {c: v for c, (_, v) in plan.verdicts.items()}
-        self.categorical = plan.kept(screen.ROLE_CATEGORICAL, CATEGORICAL)
-        self.numeric = plan.kept(screen.ROLE_NUMERIC, NUMERIC)
-        collapsed = apply_plan(repaired if repair_rows else raw, plan, self.categorical)
+        self.plan = screening_profile(source).learn(MAX_LITERAL_LEVELS)
+        self.verdicts = {c: v for c, (_, v) in self.plan.verdicts.items()}
+        self.categorical = self.plan.kept(screen.ROLE_CATEGORICAL, CATEGORICAL)
+        self.kept_numeric = self.plan.kept(screen.ROLE_NUMERIC, NUMERIC)
+        self.numeric = list(NUMERIC) if every_row else self.kept_numeric
+        collapsed = apply_plan(repaired if repair_rows else raw, self.plan, self.categorical)
         cols = self.categorical + self.numeric + [LABEL]
-        table = collapsed.select(*cols)
-        self.table = table.dropna(how="any", subset=self.numeric + [LABEL])
+        # The number of the stored row, if there is one, comes along to draw its split.
+        self.rows = collapsed.select(*cols, *[c for c in raw.columns if c == ROW_KEY])
+        if not every_row:
+            self.rows = self.rows.dropna(how="any", subset=self.numeric + [LABEL])
+        self.table = self.rows.select(*cols)
         self.n_columns = len(cols)
 
     def roles(self, spark: SparkSession) -> DataFrame:
@@ -259,14 +264,25 @@ class PreparedTable:
         rows = [(i, c, r) for i, (c, r) in enumerate(roles)]
         return spark.createDataFrame(rows, "position int, column string, role string")
 
+    def levels(self, spark: SparkSession) -> DataFrame:
+        """(column, value): the levels that keep their own value in the table."""
+        if self.plan.levels is None:
+            return self.plan.keep
+        rows = [(c, v) for c, values in self.plan.levels.items() for v in values]
+        return spark.createDataFrame(rows, "column string, value string")
+
 
 def telemetry_prepare_training_table(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Repair, screen, collapse and drop incomplete rows; write the table and its roles.
 
     Returns the written model-ready table.
     """
-    prepared = PreparedTable(load(spark, base))
-    path = output or new_output_dir(spark, "telemetry_prepared")
+    return write_prepared(PreparedTable(load(spark, base)), spark, output or new_output_dir(spark, "telemetry_prepared"))
+
+
+def write_prepared(prepared: PreparedTable, spark: SparkSession, path: str) -> DataFrame:
+    """Write a model-ready table and the roles of its columns, never over existing output, and
+    return the written table."""
     write_parquet(prepared.table, f"{path}/table")
     write_parquet(prepared.roles(spark).coalesce(1), f"{path}/roles")
     return spark.read.parquet(f"{path}/table")
@@ -288,32 +304,6 @@ def telemetry_prepared_shape(spark: SparkSession, base: str, output: str | None
     )
 
 
-def prepared_class_balance(spark: SparkSession, base: str) -> DataFrame:
-    """Rows per label value among the model-ready rows (raw values recoded with the keep-sets)."""
-    return rates.class_balance(PreparedTable(load(spark, base), repair_rows=False).table, LABEL)
-
-
-def prepared_target_rate(spark: SparkSession, base: str) -> DataFrame:
-    """Detection rate per collapsed level of the report columns that survive screening,
-    over the model-ready rows."""
-    prepared = PreparedTable(load(spark, base), repair_rows=False)
-    cols = [c for c in presets.TARGET_RATE_COLUMNS if c in prepared.categorical]
-    if not cols:
-        return spark.createDataFrame([], "column string, value string, n bigint, rate double")
-    r = rates.target_rates(prepared.table, cols, LABEL)
-    return r.select("column", "value", "n", "rate")
-
-
-def prepared_target_rate_pivot(spark: SparkSession, base: str) -> DataFrame:
-    """Two-way detection-rate tables over the model-ready rows for the report pairs whose
-    columns both survive screening; empty cells show rate 0."""
-    prepared = PreparedTable(load(spark, base), repair_rows=False)
-    pairs = [(a, b) for a, b in presets.TARGET_RATE_PAIRS if a in prepared.categorical and b in prepared.categorical]
-    if not pairs:
-        return spark.createDataFrame([], "pair string, row_value string, col_value string, n bigint, rate double")
-    return pivots(prepared.table, pairs)
-
-
 def telemetry_prepared_roles(spark: SparkSession, base: str) -> DataFrame:
     """The column roles of the model-ready table: each surviving feature with its role
     (categorical or numeric) and the label, in table order, with its position."""

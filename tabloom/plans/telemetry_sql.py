@@ -207,10 +207,18 @@ def _collapsed(c: str) -> str:
 
 _PREPARED_COLS = sorted(set(presets.TARGET_RATE_COLUMNS) | {c for pair in presets.TARGET_RATE_PAIRS for c in pair})
 
-_PREPARED = (
-    f"{_RAW},\nprepared AS (SELECT has_detections, {', '.join(_collapsed(c) for c in _PREPARED_COLS)} "
-    f"FROM telemetry WHERE {_PREPARED_FILTER})"
-)
+
+
+def _prepared(columns: list[str], source: str = "telemetry") -> str:
+    """CTEs up to `prepared`: the complete rows of `source` with the given columns collapsed."""
+    return (
+        f"{_RAW},\nprepared AS (SELECT has_detections, {', '.join(_collapsed(c) for c in columns)} "
+        f"FROM {source} WHERE {_PREPARED_FILTER})"
+    )
+
+
+_PREPARED = _prepared(_PREPARED_COLS)
+_REPAIRED_SOURCE = f"({REPAIRED_TELEMETRY_SQL})"
 
 PREPARED_CLASS_BALANCE_SQL = f"WITH {_PREPARED}\nSELECT has_detections, count(*)::BIGINT AS n FROM prepared GROUP BY 1"
 
@@ -228,10 +236,20 @@ def _prepared_pivot(row: str, col: str) -> str:
     return f"SELECT * FROM ({body}) WHERE {both}"
 
 
-PREPARED_TARGET_RATE_PIVOT_SQL = f"WITH {_PREPARED}\n" + "\nUNION ALL\n".join(
+PREPARED_TARGET_RATE_PIVOT_SQL = f"WITH {_prepared(_PREPARED_COLS, _REPAIRED_SOURCE)}\n" + "\nUNION ALL\n".join(
     _prepared_pivot(a, b) for a, b in presets.TARGET_RATE_PAIRS
 )
 
+TELEMETRY_FEATURE_RELEVANCE_SQL = f"""WITH {_prepared(_CATS, _REPAIRED_SOURCE)},
+cells AS (SELECT "column", value, has_detections AS y, count(*) AS n
+          FROM prepared UNPIVOT (value FOR "column" IN ({', '.join(_CATS)}))
+          WHERE "column" IN (SELECT "column" FROM kept) GROUP BY ALL),
+shares AS (SELECT "column", value, n / sum(n) OVER (PARTITION BY "column") AS p,
+                  sum(n) OVER (PARTITION BY "column", value) / sum(n) OVER (PARTITION BY "column") AS p_value,
+                  sum(n) OVER (PARTITION BY "column", y) / sum(n) OVER (PARTITION BY "column") AS p_label FROM cells)
+SELECT "column", count(DISTINCT value)::BIGINT AS n_levels, sum(p * log2(p / (p_value * p_label))) AS gain
+FROM shares GROUP BY 1"""
+
 TELEMETRY_PREPARED_SHAPE_SQL = f"""WITH {_RAW}
 SELECT (SELECT count(*) FROM telemetry)::BIGINT AS n_rows_raw,
        ((SELECT count(*) FROM verdicts WHERE verdict = 'kept') + 1)::INTEGER AS n_columns,
@@ -275,4 +293,5 @@ QUERIES = {
     "prepared_target_rate": PREPARED_TARGET_RATE_SQL,
     "prepared_target_rate_pivot": PREPARED_TARGET_RATE_PIVOT_SQL,
     "telemetry_prepared_shape": TELEMETRY_PREPARED_SHAPE_SQL,
+    "telemetry_feature_relevance": TELEMETRY_FEATURE_RELEVANCE_SQL,
 }

@@ -7,7 +7,9 @@ no local fallback: a folder on one machine is invisible to the others.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +32,36 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tabloom/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def version_of(spark: SparkSession, path: str) -> str:
+    """A checksum of the names, lengths and times of the files at `path`, new whenever they change."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    listed = root.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(root, True)
+    files = []
+    while listed.hasNext():
+        file = listed.next()
+        files.append(f"{file.getPath().toUri().getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()[:16]
+
+
+def written_once(spark: SparkSession, name: str, source: str, write: Callable[[str], None]) -> str:
+    """The folder of what `write` derives from the table at `source`, written unless it already is.
+
+    The folder belongs to one version of the source's files and lies in the shared folder, so later
+    jobs and sessions read the same rows. `write` gets a fresh folder, which is renamed when it is
+    complete: an interrupted run leaves nothing that looks finished.
+    """
+    final = f"{shared_dir(spark)}/tabloom/once/{name}-{version_of(spark, source)}"
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(final).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path(final)):
+        fresh = new_output_dir(spark, name)
+        write(fresh)
+        files.mkdirs(path(final).getParent())
+        if not files.exists(path(final)):
+            files.rename(path(fresh), path(final))
+    return final
+
+
 def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write `df` as a Parquet table in the shared folder and return it read back.
 

@@ -18,7 +18,7 @@ SMALL_SCAN_SPLITS = 4
 MAX_SPREAD = 256
 
 
-# Number of a stored row, fixed by its file's name and its place in it.
+# Number of a stored row, fixed by its file's path below the table's folder and its place in it.
 ROW_KEY = "_row_key"
 
 
@@ -36,7 +36,8 @@ def read_table(spark: SparkSession, base: str, name: str, spread: bool = True, n
     """
     df = spark.read.parquet(table_path(base, name))
     if numbered:
-        df = df.withColumn(ROW_KEY, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        below = F.substring_index("_metadata.file_path", f"/{name}.parquet", -1)
+        df = df.withColumn(ROW_KEY, F.xxhash64(below, "_metadata.row_index"))
     if spread:
         cores = min(spark.sparkContext.defaultParallelism, MAX_SPREAD)
         splits = df.rdd.getNumPartitions()

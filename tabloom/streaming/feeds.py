@@ -8,6 +8,8 @@ and nothing is counted twice.
   records and quarantined lines go to `<table>/batch_id=N` and `<quarantine>/batch_id=N`.
   A replayed batch has the same id and the same lines and overwrites its own folder, which
   makes the sink idempotent.
+* `score_upload_stream` writes the same way: each micro-batch's records with the predictions of a
+  saved classifier, which is loaded once and never refitted.
 * The counting jobs are stateful streaming aggregations. Each micro-batch appends the rows
   whose counts changed (update mode) with the batch id to a change log, and the current
   result is the latest row per key (`max_by(.., batch_id)`). The state store holds one row
@@ -18,14 +20,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabloom import presets
+from tabloom.ml import models as M
 from tabloom.plans import listing as L
 from tabloom.plans import upload as U
 from tabloom.plans.text import words
+from tabloom.plans.training import TrainingTable, saved_model
 from tabloom.session import new_output_dir
 from tabloom.sources import csvline
 from tabloom.sources.tables import table_path
@@ -100,6 +105,36 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).drop("batch_id")
 
 
+# ---------------------------------------------------------------- scoring uploaded devices
+
+
+def score_upload_stream(
+    spark: SparkSession,
+    source: FeedSource,
+    stored: TrainingTable,
+    model: PipelineModel,
+    table: str,
+    checkpoint: str,
+    schema,
+    once: bool = True,
+) -> StreamingQuery:
+    """Score every valid record of the upload feed with a saved classifier as it arrives.
+
+    Records are repaired and recoded with the levels of the stored training table the model was
+    fitted on. Written per record: line_id, the label as read, the probability of a detection and
+    the prediction, both NULL where a numeric feature has no value.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        records = stored.recode(U.typed_records(batch)).withColumn("complete", stored.complete())
+        scored = M.score(model, records, presets.TELEMETRY_LABEL, keep=["line_id", "complete"])
+        known = lambda c: F.when(F.col("complete"), F.col(c)).alias(c)
+        out = scored.select("line_id", presets.TELEMETRY_LABEL, known("probability"), known("prediction"))
+        out.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+    return _run(_start(source.read(spark, schema), write_batch, checkpoint, "append", once), once)
+
+
 # ---------------------------------------------------------------- change-log results
 
 
@@ -200,6 +235,17 @@ def upload_stream_ingest(spark: SparkSession, base: str, output: str | None = No
     return read_ingested(spark, f"{out}/table").select(*U.REPORTED)
 
 
+def upload_stream_score_devices(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Warn early: score every uploaded device record with the saved decision tree as the feed
+    arrives; return the label as read, the probability of a detection and the prediction."""
+    out = output or new_output_dir(spark, "upload_scores")
+    name = "telemetry_upload_lines"
+    stored, model = saved_model(spark, base, "tree")
+    score_upload_stream(spark, table_source(spark, base, name), stored, model, f"{out}/table", f"{out}/checkpoint",
+                        _schema(spark, base, name))
+    return spark.read.parquet(f"{out}/table").drop("batch_id")
+
+
 def upload_stream_null_ratios(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Stream the upload feed through running NULL counts of the 83 typed columns; return
     the current NULL ratio of each."""

@@ -1,14 +1,20 @@
 """Jobs without reference SQL: checked by laws, brute force, round trips and held-out accuracy."""
 
+import collections
 import math
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from pyspark.ml import PipelineModel
+
 from tabloom import presets
+from tabloom.ml import models as M
 from tabloom.operators import profile as P
-from tabloom.plans import listing, models, telemetry
+from tabloom.operators import rates
+from tabloom.plans import listing, models, telemetry, training
+from tabloom.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -76,20 +82,74 @@ def test_fit_reports_one_row_per_split_covering_the_data(spark, base):
     assert out["train"].n_rows + out["test"].n_rows == n
 
 
-def test_encoded_features_round_trip_numerics_and_blocks(spark, base):
-    enc = models.telemetry_encode_features(spark, base)
-    data = models.ModelData(telemetry.load(spark, base, numbered=True))
-    k = len(data.numeric)
-    rows = enc.collect()
-    assert len({r.n_features for r in rows}) == 1
-    for r in rows[:500]:
-        idx = [e["index"] for e in r.nonzero]
-        assert idx == sorted(idx) and all(0 <= i < r.n_features for i in idx)
-        # one-hot entries are 1 and each categorical block sets at most one slot
-        onehot = [e for e in r.nonzero if e["index"] >= k]
-        assert all(e["value"] == 1.0 for e in onehot)
-        assert len(onehot) <= len(data.categorical)
-    assert len(rows) == data.rows.count()
+def test_every_row_is_encoded_as_the_fits_encode_it(spark, base):
+    """The sparse entries equal the dense vectors of the model pipeline's own stages."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.functions import vector_to_array
+
+    encoded = models.telemetry_encode_features(spark, base).collect()
+    raw = telemetry.load(spark, base)
+    assert len(encoded) == raw.count()
+    assert sum(len(r.missing) for r in encoded) == sum(
+        raw.where(F.col(c).isNull() | F.isnan(F.col(c).cast("double"))).count() for c in presets.TELEMETRY_NUMERIC)
+    stored = training.training_table(spark, base, repaired=False)
+    stages = Pipeline(stages=M.encoder_stages(stored.categorical, stored.numeric)).fit(stored.split("train"))
+    dense = stages.transform(stored.rows()).select("split", "has_detections", vector_to_array("features").alias("f")).collect()
+    entries = lambda split, y, pairs: (split, y, tuple(pairs))
+    want = collections.Counter(entries(r.split, r.has_detections, [(i, x) for i, x in enumerate(r.f) if x]) for r in dense)
+    got = collections.Counter(entries(r.split, r.has_detections, map(tuple, r.nonzero))
+                              for r in encoded if not r.missing and r.has_detections is not None)
+    assert got == want and {len(r.f) for r in dense} == {r.n_features for r in encoded}
+
+
+def test_stored_splits_are_shared_and_found_again(spark, base):
+    """Each fit reads the stored rows; a new session with the same shared folder would, too."""
+    one, two = training.training_table(spark, base), training.training_table(spark, base)
+    assert one.path == two.path and one.rows().inputFiles() == two.rows().inputFiles()
+    sizes = {r.split: r.n_rows for r in models.telemetry_fit_logistic(spark, base).collect()}
+    assert sizes == {r["split"]: r["count"] for r in one.rows().groupBy("split").count().collect()}
+    prepared = telemetry.PreparedTable(telemetry.load(spark, base)).table
+    rows = one.rows().select(prepared.columns)
+    assert rows.exceptAll(prepared).count() == 0 and rows.count() == prepared.count()
+
+
+def test_equal_rows_are_split_independently(spark, tmp_path):
+    spark.createDataFrame([(1,)] * 2000, "x int").coalesce(3).write.parquet(str(tmp_path / "t.parquet"))
+    rows = training.random_split(read_table(spark, str(tmp_path), "t", numbered=True)).groupBy("split").count().collect()
+    assert all(abs(r["count"] - 2000 * {"train": 0.6, "test": 0.4}[r["split"]]) < 4 * math.sqrt(0.24 * 2000) for r in rows)
+    # Files of one name in different folders number their rows differently.
+    for part in "ab":
+        spark.createDataFrame([(i,) for i in range(50)], "x int").coalesce(1).write.parquet(str(tmp_path / "u.parquet" / f"p={part}"))
+        folder = tmp_path / "u.parquet" / f"p={part}"
+        next(folder.glob("*.parquet")).rename(folder / "same.parquet")
+        for crc in folder.glob(".*.crc"):
+            crc.unlink()
+    numbered = read_table(spark, str(tmp_path), "u", numbered=True)
+    assert numbered.select("_row_key").distinct().count() == 100
+
+
+def test_trained_model_is_saved_and_loaded(spark, base, tmp_path):
+    path = str(tmp_path / "forest")
+    rows = training.telemetry_train_stored_table(spark, base, "forest", output=path).collect()
+    balance = {r.has_detections: r.n for r in training.prepared_class_balance(spark, base).collect()}
+    for label, n in balance.items():
+        assert sum(r.n_rows for r in rows if r.has_detections == label) == n
+    assert all(0 <= r.n_correct <= r.n_rows and r.model == "forest" for r in rows)
+    scored = training.training_table(spark, base).score(PipelineModel.load(path))
+    assert scored.where("prediction = has_detections").count() == sum(r.n_correct for r in rows)
+    with pytest.raises(ValueError):
+        training.telemetry_train_stored_table(spark, base, "svm")
+
+
+def test_information_of_made_up_columns(spark):
+    """One column decides the label, one is half the story, one says nothing."""
+    rows = [("x", "p", None, 1), ("x", "q", None, 1), ("y", "p", None, 0), ("y", "p", None, 0)]
+    df = spark.createDataFrame(rows, "a string, b string, c string, y int")
+    gain = {r.column: (r.n_levels, r.gain) for r in rates.mutual_information(df, ["a", "b", "c"], "y").collect()}
+    assert gain["a"] == (2, 1.0) and gain["c"] == (1, 0.0)
+    half = 0.25 * math.log2(0.25 / (0.75 * 0.5)) + 0.25 * math.log2(0.25 / (0.25 * 0.5)) + 0.5 * math.log2(0.5 / (0.75 * 0.5))
+    assert gain["b"][0] == 2 and math.isclose(gain["b"][1], half)
+    assert rates.mutual_information(df.limit(0), ["a"], "y").count() == 0
 
 
 def test_prepared_table_round_trip(spark, base, tmp_path):
@@ -131,9 +191,19 @@ def test_tune_tree_marks_one_best(spark, data_dir):
 
 
 def test_explore_and_train_report(spark, data_dir):
-    rep = models.telemetry_explore_and_train(spark, os.path.join(data_dir, "sf0.001"))
-    sections = {r.section for r in rep.collect()}
-    assert {"class_balance", "weighted_recall"} <= sections
+    base = os.path.join(data_dir, "sf0.001")
+    report = {(r.section, r.item): r.value for r in models.telemetry_explore_and_train(spark, base).collect()}
+    stored = training.training_table(spark, base)
+    for r in stored.rows().groupBy("has_detections").count().collect():
+        assert report["class_balance", str(r.has_detections)] == r["count"]
+    for r in training.prepared_target_rate_pivot(spark, base).collect():
+        assert report["pivot", f"{r.pair}:{r.row_value}|{r.col_value}"] == r.rate
+    for r in rates.target_rates(stored.rows(), [c for c in presets.TARGET_RATE_COLUMNS if c in stored.categorical], "has_detections").collect():
+        assert report["target_rate", f"{r.column}={r.value}"] == r.rate
+    right = {(r.split): (r.n, r.ok) for r in training.telemetry_train_stored_table(spark, base).groupBy("split").agg(
+        F.sum("n_rows").alias("n"), F.sum("n_correct").alias("ok")).collect()}
+    for split, (n, ok) in right.items():
+        assert math.isclose(report["weighted_recall", split], 100 * ok / n)
 
 
 def test_cumulative_share_top_is_one(spark, base):
@@ -144,8 +214,8 @@ def test_cumulative_share_top_is_one(spark, base):
 
 def test_keyed_split_ignores_partitioning(spark):
     df = spark.range(2000).withColumnRenamed("id", "k")
-    a = models.random_split(df.repartition(1), 0.6, 11, key=["k"])
-    b = models.random_split(df.repartition(9), 0.6, 11, key=["k"])
+    a = training.random_split(df.repartition(1), 0.6, 11, key=["k"])
+    b = training.random_split(df.repartition(9), 0.6, 11, key=["k"])
     assert a.exceptAll(b).count() == 0
     share = a.filter("split = 'train'").count() / 2000
     assert abs(share - 0.6) <= 4 * math.sqrt(0.24 / 2000)
@@ -154,9 +224,8 @@ def test_keyed_split_ignores_partitioning(spark):
 @pytest.mark.parametrize("job", ["telemetry_fit_logistic", "telemetry_fit_forest"])
 def test_fits_beat_the_test_majority_class(spark, base, job):
     out = {r.split: r for r in getattr(models, job)(spark, base).collect()}
-    data = models.ModelData(telemetry.load(spark, base, numbered=True))
-    test = data.split("test").groupBy(presets.TELEMETRY_LABEL).count().collect()
+    rows = training.training_table(spark, base, repaired=job == "telemetry_fit_logistic").rows()
+    test = rows.where("split = 'test'").groupBy(presets.TELEMETRY_LABEL).count().collect()
     majority = max(r["count"] for r in test) / sum(r["count"] for r in test)
     assert out["test"].weighted_recall >= 100 * majority - 1
-    assert out["train"].n_rows + out["test"].n_rows == data.rows.count()
-    data.release()
+    assert out["train"].n_rows + out["test"].n_rows == rows.count()

@@ -6,11 +6,11 @@ import pytest
 
 from oracle import compare
 from tabloom.oracle import reference_sql
-from tabloom.plans import listing, passengers, quotes, telemetry, text, upload
+from tabloom.plans import listing, passengers, quotes, telemetry, text, training, upload
 from tabloom.streaming import feeds
 
 JOBS = {}
-for module in (telemetry, listing, passengers, quotes, text, upload, feeds):
+for module in (telemetry, training, listing, passengers, quotes, text, upload, feeds):
     for name in dir(module):
         if name in reference_sql():
             JOBS[name] = getattr(module, name)

@@ -119,3 +119,42 @@ def test_stateful_profiles_resume_without_double_counting(spark, data_dir, tmp_p
             got_rows = {r.position: (r.n_rows, r.n_missing, r.n_distinct) for r in got.collect()}
             want_rows = {r.position: (r.n_rows, r.n_missing, r.n_distinct) for r in want.collect()}
         assert got_rows == want_rows, name
+
+
+def test_devices_are_scored_once_with_the_saved_model(spark, data_dir, tmp_path):
+    from tabloom.plans import training
+
+    base = os.path.join(data_dir, "sf0.01")
+    stored, model = training.saved_model(spark, base)
+    saved = {p: os.stat(os.path.join(d, p)).st_mtime_ns for d, _, files in os.walk(os.path.dirname(stored.path)) for p in files}
+    lines = upload.load_lines(spark, base)
+    # Made-up repeats of valid lines, one with another label: the label must not change the score.
+    records = upload.typed_records(lines).where("has_detections = 1").select("line_id").limit(3)
+    again = lines.join(records, "line_id").select(
+        (F.col("line_id") + 10_000_000).alias("line_id"), "received_at", F.regexp_replace("line", "1$", "0").alias("line"))
+    lines = lines.unionByName(again)
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    parts = [tmp_path / f"part-{i}" for i in range(3)]
+    for i, part in enumerate(parts):
+        lines.where(F.pmod("line_id", F.lit(3)) == i).coalesce(1).write.parquet(str(part))
+    src, table, ckpt = feeds.FeedSource(str(feed), max_files_per_trigger=1), str(tmp_path / "table"), str(tmp_path / "ckpt")
+    publish(str(parts[0]), str(feed), 0)
+    feeds.score_upload_stream(spark, src, stored, model, table, ckpt, lines.schema)
+    publish(str(parts[1]), str(feed), 1)
+    publish(str(parts[2]), str(feed), 2)
+    for _ in range(2):  # the second run finds nothing new
+        feeds.score_upload_stream(spark, src, *training.saved_model(spark, base), table, ckpt, lines.schema)
+    rows = {r.line_id: r for r in spark.read.parquet(table).collect()}
+    typed = upload.typed_records(lines)
+    assert spark.read.parquet(table).count() == len(rows) == typed.count()
+    missing = {r.line_id for r in typed.where(~stored.complete()).select("line_id").collect()}
+    assert {k for k, r in rows.items() if r.probability is None} == missing == {k for k, r in rows.items() if r.prediction is None}
+    known = [r for r in rows.values() if r.prediction is not None and r.has_detections is not None]
+    assert all(r.prediction == (r.probability > 0.5) for r in known)
+    for r in again.collect():
+        one, two = rows[r.line_id], rows[r.line_id - 10_000_000]
+        assert (one.has_detections, two.has_detections) == (0, 1) and one.probability == two.probability
+    majority = max(sum(r.has_detections == y for r in known) for y in (0, 1)) / len(known)
+    assert len(known) < 1000 or sum(r.prediction == r.has_detections for r in known) / len(known) >= majority - 0.02
+    assert saved == {p: os.stat(os.path.join(d, p)).st_mtime_ns for d, _, files in os.walk(os.path.dirname(stored.path)) for p in files}
