@@ -1,13 +1,15 @@
-"""Run one job by name: python -m tabloom JOB TABLES_FOLDER [--output PATH] [--show N].
+"""Run one job by name: python -m tabloom JOB TABLES_FOLDER [--output PATH] [--work PATH] [--show N].
 
 The session comes from `SparkSession.builder.getOrCreate()`, so `spark-submit` settings
 (master, spark.checkpoint.dir, shuffle partitions) apply. With --output the result is
-written as Parquet; otherwise its first rows are shown.
+written as Parquet; otherwise its first rows are shown. --work names the folder for what the job
+itself writes; a stream started again with the same folder resumes where it stopped.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 
@@ -19,6 +21,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name; omit with --list to see them")
     parser.add_argument("tables", nargs="?", help="folder holding <table>.parquet files")
     parser.add_argument("--output", help="write the result here as Parquet")
+    parser.add_argument("--work", help="folder for the job's own tables, models and checkpoints")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -29,10 +32,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs or not args.tables:
         parser.error(f"unknown job {args.job!r} or missing tables folder; use --list")
+    if args.work and "output" not in inspect.signature(jobs[args.job]).parameters:
+        parser.error(f"{args.job} writes nothing that --work could name")
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"tabloom-{args.job}").getOrCreate()
-    result = jobs[args.job](spark, args.tables)
+    result = jobs[args.job](spark, args.tables, **({"output": args.work} if args.work else {}))
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Blanks removed at both ends of a cell: space, tab, line feed, carriage return, form feed, vertical tab.
-_EDGE_WS = r"^[ \t\n\r\f\u000B]+|[ \t\n\r\f\u000B]+$"
+# White space, wherever it is trimmed or a line is tested for being blank: space, tab, line feed,
+# carriage return, form feed and vertical tab.
+WHITE_SPACE = r"[ \t\n\r\f\u000B]"
+_EDGE_WS = rf"^{WHITE_SPACE}+|{WHITE_SPACE}+\z"
 
 
 def trim_ws(c: Column) -> Column:

@@ -23,10 +23,12 @@ def price_midpoint(a: Column, b: Column) -> Column:
     return (plain_number(a) + plain_number(b)) / F.lit(2.0)
 
 
-def intraday_return(open_px: Column, close_px: Column, digits: int = 2) -> Column:
-    """(close - open) / open * 100, rounded half-up; NULL for a zero, absent or bad price."""
+def intraday_return(open_px: Column, close_px: Column, digits: int | None = 2) -> Column:
+    """(close - open) / open * 100, rounded half-up unless `digits` is None; NULL for a zero, absent
+    or bad price."""
     o, c = plain_number(open_px), plain_number(close_px)
-    return F.round(F.try_divide(c - o, F.when(o != 0, o)) * F.lit(100.0), digits)
+    percent = F.try_divide(c - o, F.when(o != 0, o)) * F.lit(100.0)
+    return percent if digits is None else F.round(percent, digits)
 
 
 def as_text(c: Column) -> Column:

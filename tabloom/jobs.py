@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 def available() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job function of the plans and streaming modules, keyed by its name."""
-    from tabloom.plans import listing, models, passengers, quotes, telemetry, text, training, upload
+    from tabloom.plans import listing, models, passengers, prices, quotes, telemetry, text, training, upload
     from tabloom.streaming import feeds
 
     prefixes = ("telemetry_", "listing_", "prepared_", "passenger_", "quote_", "text_", "upload_")
     found: dict[str, Callable] = {}
-    for module in (telemetry, training, models, listing, upload, passengers, quotes, text, feeds):
+    for module in (telemetry, training, models, listing, prices, upload, passengers, quotes, text, feeds):
         for name, obj in vars(module).items():
             if name.startswith(prefixes) and inspect.isfunction(obj) and obj.__module__ == module.__name__:
                 params = list(inspect.signature(obj).parameters)

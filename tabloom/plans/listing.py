@@ -79,6 +79,14 @@ def listing_read_quoted(spark: SparkSession, base: str, output: str | None = Non
     return spark.read.parquet(path).select(*cols)
 
 
+def read_listing_files(spark: SparkSession, files: str, output: str | None = None) -> DataFrame:
+    """Write all 66 fields as text for every record of listing CSV files whose quoted fields may
+    hold line breaks; return them."""
+    path = output or new_output_dir(spark, "listing_file_records")
+    write_parquet(csvline.read_csv_records(spark, files, FIELDS, HEADER), path)
+    return spark.read.parquet(path)
+
+
 def listing_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Lines that are not valid records, with the first reason that applies."""
     return csvline.quarantine(load_lines(spark, base), WIDTH, HEADER)
@@ -253,3 +261,25 @@ def listing_clean_counts(spark: SparkSession, base: str, output: str | None = No
     )
     n_written = spark.read.text(path).count()
     return counts.select("n_lines", "n_valid", "n_incomplete", F.lit(n_written).cast("bigint").alias("n_written"))
+
+
+# ---------------------------------------------------------------- comparing prices
+
+
+def listing_price_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Every used car's price beside the exact median price of cars of its make, model and year.
+
+    Records without a price, year, make or model are left out. Prices of one kind of car are counted
+    before their median is taken, so that a kind with many cars is still a small group.
+    """
+    number = lambda name: plain_number(strip_units(base_cell(field(FIELDS.index(name))), presets.LISTING_UNITS)).alias(name)
+    name_of = lambda name: trim_ws(field(FIELDS.index(name))).alias(name)
+    kind = ["make_name", "model_name", "year"]
+    cars = records(load_lines(spark, base)).select("line_id", name_of("make_name"), name_of("model_name"), number("year"), number("price"))
+    cars = cars.where(F.col("price").isNotNull() & F.col("year").isNotNull()
+                      & ~F.col("make_name").isin("", "-", "--") & ~F.col("model_name").isin("", "-", "--"))
+    cars = checkpointed(cars, "priced_listings")
+    prices = cars.groupBy(*kind, "price").agg(F.count(F.lit(1)).alias("n"))
+    medians = prices.groupBy(*kind).agg(F.sum("n").alias("n_like"), F.percentile("price", F.lit(0.5), F.col("n")).alias("median_price"))
+    ratio = F.try_divide("price", "median_price").alias("price_ratio")
+    return cars.join(medians, kind).select("line_id", *kind, "price", "n_like", "median_price", ratio)

@@ -111,7 +111,24 @@ FROM recs WHERE ({_HP}) IS NOT NULL AND ({_TQ}) IS NOT NULL"""
 
 LISTING_HEAD_SAMPLE_SQL = f"SELECT line_id, line FROM listing_lines ORDER BY line_id LIMIT {presets.HEAD_SAMPLE_ROWS}"
 
+
+
+def _number(name: str) -> str:
+    x = _units(_base(f"fields[{_FIELDS.index(name) + 1}]"), presets.LISTING_UNITS)
+    return f"(CASE WHEN regexp_full_match({x}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST({x} AS DOUBLE) END)"
+
+
+_NAME = {c: _trim(f"fields[{_FIELDS.index(c) + 1}]") for c in ("make_name", "model_name")}
+
+LISTING_PRICE_COMPARISON_SQL = f"""WITH {_RECS},
+cars AS (SELECT line_id, {_NAME['make_name']} AS make_name, {_NAME['model_name']} AS model_name,
+                {_number('year')} AS year, {_number('price')} AS price FROM recs)
+SELECT *, count(*) OVER alike AS n_like, median(price) OVER alike AS median_price, price / nullif(median(price) OVER alike, 0) AS price_ratio
+FROM cars WHERE price IS NOT NULL AND year IS NOT NULL AND make_name NOT IN ('', '-', '--') AND model_name NOT IN ('', '-', '--')
+WINDOW alike AS (PARTITION BY make_name, model_name, year)"""
+
 QUERIES = {
+    "listing_price_comparison": LISTING_PRICE_COMPARISON_SQL,
     "listing_quarantine": LISTING_QUARANTINE_SQL,
     "listing_read_quoted": LISTING_READ_QUOTED_SQL,
     "listing_cell_rewrite": LISTING_CELL_REWRITE_SQL,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabloom import presets
 from tabloom.functions.numbers import intraday_return, price_midpoint
-from tabloom.session import new_output_dir
+from tabloom.session import checkpointed, new_output_dir
 from tabloom.sources.sinks import staged_with_text, tab_joined
 from tabloom.sources.tables import read_delimited, read_table, split_literal
 
@@ -51,3 +51,29 @@ def quote_price_midpoint(spark: SparkSession, base: str, output: str | None = No
     )
     path = output or new_output_dir(spark, "quote_midpoints")
     return staged_with_text(out, path, tab_joined("symbol", "trade_date", "midpoint"), "quote_midpoints")
+
+
+def quote_daily_average_return(spark: SparkSession, base: str) -> DataFrame:
+    """Mean intraday return of each stock on each day, with its lines and those with a return.
+
+    Lines without a date form a group of their own; repeated lines count each time.
+    """
+    p = F.col("parts")
+    lines = _parts(spark, base).select(
+        F.get(p, 0).alias("symbol"), F.get(p, 1).alias("trade_date"), intraday_return(F.get(p, 2), F.get(p, 5), None).alias("pct"))
+    return lines.groupBy("symbol", "trade_date").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count("pct").alias("n_returns"), F.avg("pct").alias("avg_return_pct"))
+
+
+def quote_market_beta(spark: SparkSession, base: str) -> DataFrame:
+    """How strongly each stock moves with the market: covariance of its daily average returns with
+    the mean return of all stocks on the same days, divided by the variance of the latter.
+
+    beta is NULL for a single day or a market that stood still, apart from rounding.
+    """
+    days = checkpointed(quote_daily_average_return(spark, base).where("trade_date is not null and avg_return_pct is not null"), "daily_returns")
+    market = days.groupBy("trade_date").agg(F.avg("avg_return_pct").alias("market"))
+    both = days.join(market, "trade_date")
+    moved = F.var_pop("market") > F.lit(1e-20) * (1 + F.max(F.col("market") * F.col("market")))
+    beta = F.when(moved, F.covar_pop("avg_return_pct", "market") / F.var_pop("market"))
+    return both.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_days"), F.avg("avg_return_pct").alias("mean_return_pct"), beta.alias("beta"))

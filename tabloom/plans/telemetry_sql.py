@@ -240,7 +240,10 @@ PREPARED_TARGET_RATE_PIVOT_SQL = f"WITH {_prepared(_PREPARED_COLS, _REPAIRED_SOU
     _prepared_pivot(a, b) for a, b in presets.TARGET_RATE_PAIRS
 )
 
-TELEMETRY_FEATURE_RELEVANCE_SQL = f"""WITH {_prepared(_CATS, _REPAIRED_SOURCE)},
+# The repaired model-ready rows of `telemetry`, as CTEs up to one named `prepared`.
+PREPARED_TELEMETRY_CTES = _prepared(_CATS, _REPAIRED_SOURCE)
+
+TELEMETRY_FEATURE_RELEVANCE_SQL = f"""WITH {PREPARED_TELEMETRY_CTES},
 cells AS (SELECT "column", value, has_detections AS y, count(*) AS n
           FROM prepared UNPIVOT (value FOR "column" IN ({', '.join(_CATS)}))
           WHERE "column" IN (SELECT "column" FROM kept) GROUP BY ALL),

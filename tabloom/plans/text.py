@@ -47,3 +47,21 @@ def text_word_count(spark: SparkSession, base: str, output: str | None = None) -
     path = output or new_output_dir(spark, "word_counts")
     write_text(out.orderBy("rank"), path, tab_joined("word", "n"))
     return out
+
+
+def word_index(spark: SparkSession, folder: str) -> DataFrame:
+    """(word, file_name, n, n_files): which text files below `folder` contain a word, how often
+    each does, and how many do.
+
+    File names are paths below the folder, as the scan reports them. Words are what stands between
+    spaces, tabs and line breaks, exactly as written.
+    """
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    root = root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(root).toUri().getPath().rstrip("/")
+    # The scan's paths are URIs: a plus sign in them stands for itself.
+    path = F.url_decode(F.replace(F.regexp_replace("_metadata.file_path", "^[^/:]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    lines = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
+    named = lines.select(F.substring(path, F.lit(len(root) + 2), F.length(path)).alias("file_name"), "value")
+    words = named.select("file_name", F.explode(F.split("value", "[ \t\r\n]+")).alias("word")).where("word != ''")
+    counts = checkpointed(words.groupBy("word", "file_name").agg(F.count(F.lit(1)).alias("n")), "word_index")
+    return counts.join(counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files")), "word").select("word", "file_name", "n", "n_files")

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom import presets
-from tabloom.session import new_output_dir
+from tabloom.operators import rates
+from tabloom.plans.telemetry import PreparedTable, write_prepared
+from tabloom.session import checkpointed, new_output_dir
 from tabloom.sources import csvline
 from tabloom.sources.sinks import write_parquet
-from tabloom.sources.tables import read_table
+from tabloom.sources.tables import read_lines, read_table
 from tabloom.sources.typed import type_fields
 
 WIDTH = len(presets.TELEMETRY_COLUMNS)
@@ -69,3 +71,20 @@ def telemetry_ingest_csv(spark: SparkSession, base: str, output: str | None = No
 def telemetry_upload_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Feed lines that are not valid records, with the reason and their field count."""
     return bad_lines(load_lines(spark, base))
+
+
+def files_to_training_table(spark: SparkSession, files: str, output: str | None = None) -> DataFrame:
+    """Turn raw telemetry CSV files into the stored model-ready table and its column roles.
+
+    The files are read line by line with the fixed schema and typed once; screening, repairs and
+    recoding then work as for the telemetry table. Returned: per kept categorical column and value,
+    its stored rows and how many of them are detections.
+    """
+    path = output or new_output_dir(spark, "telemetry_from_files")
+    lines = read_lines(spark, files).withColumnRenamed("value", "line")
+    typed = checkpointed(type_fields(csvline.valid_records(lines, WIDTH, HEADER), presets.TELEMETRY_COLUMNS), "telemetry_from_files")
+    prepared = PreparedTable(typed)
+    table = write_prepared(prepared, spark, path)
+    if not prepared.categorical:
+        return spark.createDataFrame([], "column string, value string, n bigint, positives bigint")
+    return rates.target_rates(table, prepared.categorical, presets.TELEMETRY_LABEL).drop("rate")

@@ -32,11 +32,12 @@ TELEMETRY_INGEST_CSV_SQL = "SELECT line_id, " + ", ".join(
 TELEMETRY_UPLOAD_QUARANTINE_SQL = f"SELECT line_id, reason, n_fields FROM ({_PARSED}) WHERE reason IS NOT NULL"
 
 _ALL_TYPED = ", ".join(f"{_typed(i, t)} AS {n}" for i, (n, t) in enumerate(presets.TELEMETRY_COLUMNS))
+TYPED_UPLOADS_SQL = f"SELECT {_ALL_TYPED} FROM ({_PARSED}) WHERE reason IS NULL"
 _NULLS = ", ".join(f"count(*) FILTER (WHERE {n} IS NULL) AS {n}" for n in presets.TELEMETRY_NAMES)
 
 UPLOAD_STREAM_NULL_RATIOS_SQL = f"""
 SELECT "column", __rows::BIGINT AS n_rows, n_null::BIGINT AS n_null, n_null / __rows AS null_ratio
-FROM (SELECT count(*) AS __rows, {_NULLS} FROM (SELECT {_ALL_TYPED} FROM ({_PARSED}) WHERE reason IS NULL))
+FROM (SELECT count(*) AS __rows, {_NULLS} FROM ({TYPED_UPLOADS_SQL}))
 UNPIVOT INCLUDE NULLS (n_null FOR "column" IN ({', '.join(presets.TELEMETRY_NAMES)}))"""
 
 QUERIES = {

@@ -11,16 +11,18 @@ Possessive quantifiers keep the Java regex engine linear on long lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabloom.functions.cells import WHITE_SPACE
+
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _UNQUOTED = r'[^",][^,]*+'
 # A whole line of well-formed fields: quoted, unquoted or empty, joined by commas.
 WELL_FORMED = rf"^(?:{_QUOTED}|{_UNQUOTED}|)(?:,(?:{_QUOTED}|{_UNQUOTED}|))*+\z"
 # One field per match once a comma is put in front of the line.
 _FIELD = rf",({_QUOTED}|[^,]*+)"
-BLANK = r"(?U)^\s*\z"
+BLANK = rf"^{WHITE_SPACE}*\z"
 
 REASON_BLANK = "blank"
 REASON_MALFORMED = "malformed"
@@ -96,3 +98,26 @@ def named_fields(df: DataFrame, names: list[str], keep: list[str] | None = None)
     cols = [F.col(k) for k in keep]
     cols += [F.get(F.col("fields"), i).alias(name) for i, name in enumerate(names)]
     return df.select(*cols)
+
+
+def read_csv_records(spark: SparkSession, path: str, names: list[str], header_word: str) -> DataFrame:
+    """Text columns `names` from CSV files whose quoted values may hold line breaks.
+
+    A line break inside quotes belongs to the value, one outside ends the record. Values are exact:
+    nothing is trimmed, and an empty one is ''. Header records (first value `header_word`) and
+    records with another number of values are left out. As a quote may open anywhere, a file is
+    read from its start by one task; many files are read by many.
+    """
+    damaged = "_damaged"
+    rows = (
+        spark.read.schema(", ".join(f"`{name}` string" for name in [*names, damaged]))
+        .option("columnNameOfCorruptRecord", damaged)
+        .option("columnPruning", False)
+        .option("multiLine", True)
+        .option("lineSep", "\n")
+        .option("escape", '"')
+        .csv(path)
+    )
+    rows = rows.where(F.col(damaged).isNull())
+    whole = rows.select(*[F.coalesce(F.col(f"`{name}`"), F.lit("")).alias(name) for name in names])
+    return whole.where(F.col(f"`{names[0]}`") != header_word)

@@ -28,7 +28,4 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     """Folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
-    path = os.environ.get("TEST_DATA_DIR")
-    if not path:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return path
+    return os.environ["TEST_DATA_DIR"]
