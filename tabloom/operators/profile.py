@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.numbers import rounded_ratio
 
+# Keys that the levels of one count are dealt over when they look up its running total.
+_PARTS = 32
+
 
 def stacked_text(df: DataFrame, columns: list[str]) -> DataFrame:
     """Long form (column, value) with every listed column as text; NULL values are kept."""
@@ -66,20 +69,31 @@ def table_shape(df: DataFrame) -> DataFrame:
     )
 
 
-def cumulative_counts(counts: DataFrame) -> DataFrame:
-    """Add cum_n: the rows of all levels of the same column with at least this level's n.
+def count_histogram(counts: DataFrame) -> DataFrame:
+    """(column, n, cum_n): for each count that levels of a column have, the rows of all its levels
+    with at least that count.
 
-    Tied levels share one total. The running sum runs over the histogram of counts, (column,
-    n) -> number of levels, which has at most sqrt(2 * rows) entries per column, so an id-like
-    column with a level per row never becomes one huge window partition. The histogram is
-    joined back on (column, n); adaptive execution broadcasts it when it is small.
+    It has at most sqrt(2 * rows) entries per column, so an id-like column with a level per row
+    never becomes one huge window partition.
     """
     hist = counts.groupBy("column", "n").agg(F.count(F.lit(1)).alias("levels"))
     order = Window.partitionBy("column").orderBy(F.desc("n")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    hist = hist.select("column", "n", F.sum(F.col("n") * F.col("levels")).over(order).alias("cum_n"))
-    return counts.join(hist, ["column", "n"])
+    return hist.select("column", "n", F.sum(F.col("n") * F.col("levels")).over(order).alias("cum_n"))
+
+
+def cumulative_counts(counts: DataFrame) -> DataFrame:
+    """Add cum_n: the rows of all levels of the same column with at least this level's n.
+
+    Tied levels share one total, looked up in the histogram of counts. Nearly all levels of an
+    id-like column have the same n, so each entry is repeated under several keys and the levels
+    are dealt over these.
+    """
+    parts = F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))).alias("_part")
+    hist = count_histogram(counts).select("column", "n", "cum_n", parts)
+    dealt = counts.withColumn("_part", F.pmod(F.xxhash64("value"), F.lit(_PARTS)).cast("int"))
+    return dealt.join(hist, ["column", "n", "_part"]).drop("_part")
 
 
 def cumulative_share(counts: DataFrame) -> DataFrame:

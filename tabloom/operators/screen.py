@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tabloom import presets
 from tabloom.functions.numbers import rounded_ratio
-from tabloom.operators.profile import cumulative_counts, level_stats
+from tabloom.operators.profile import count_histogram, level_stats
 
 ROLE_CATEGORICAL = "categorical"
 ROLE_NUMERIC = "numeric"
@@ -109,28 +109,36 @@ def verdicts(
     return joined.select("column", role.alias("role"), verdict.alias("verdict"))
 
 
-def keep_sets(
+def kept_levels(
     counts: DataFrame,
     kept_columns: DataFrame | list[str],
     keep_cum: float = presets.KEEP_CUM_SHARE,
     keep_min: float = presets.KEEP_MIN_SHARE,
 ) -> DataFrame:
-    """(column, value, n, cum_n): the levels that survive collapse in the kept columns.
+    """(column, value, n): the levels that survive collapse in the kept columns.
 
     `kept_columns` lists the categorical columns that passed screening, as names or as a
-    one-column (`column`) table; either is one entry per column, so the filter is a literal
-    IN list or a broadcast semi-join of a few rows.
+    one-column (`column`) table. Both rules favour larger levels, so each column has a least count
+    from which on its levels are kept; one number per column is broadcast and the levels filtered.
     """
     if isinstance(kept_columns, list):
         counts = counts.filter(F.col("column").isin(*kept_columns))
     else:
         counts = counts.join(F.broadcast(kept_columns.select("column")), "column", "left_semi")
     totals = level_stats(counts).select("column", "n_rows")
-    cum = cumulative_counts(counts).join(totals, "column")
-    keep = F.col("value").isNotNull() & (
-        at_most(F.col("cum_n"), F.col("n_rows"), keep_cum) | at_least(F.col("n"), F.col("n_rows"), keep_min)
-    )
-    return cum.filter(keep).select("column", "value", "n", "cum_n")
+    hist = count_histogram(counts).join(F.broadcast(totals), "column")
+    enough = at_most(F.col("cum_n"), F.col("n_rows"), keep_cum) | at_least(F.col("n"), F.col("n_rows"), keep_min)
+    least = hist.filter(enough).groupBy("column").agg(F.min("n").alias("_least"))
+    kept = counts.join(F.broadcast(least), "column").filter(F.col("value").isNotNull() & (F.col("n") >= F.col("_least")))
+    return kept.select("column", "value", "n")
+
+
+def keep_sets(counts: DataFrame, kept_columns: DataFrame | list[str], **thresholds) -> DataFrame:
+    """(column, value, n, cum_n): `kept_levels` with the rows of all levels at least as large."""
+    kept = kept_levels(counts, kept_columns, **thresholds)
+    # Totals run over all levels, NULL included, but there is one entry per count, not per level.
+    totals = count_histogram(counts)
+    return kept.join(totals, ["column", "n"]).select("column", "value", "n", "cum_n")
 
 
 class ScreeningProfile:
@@ -182,7 +190,7 @@ class ScreeningProfile:
     def learn(self, max_levels: int) -> "ScreeningPlan":
         """Verdicts and kept levels in one job; levels stay on the executors past `max_levels`."""
         v = self.verdicts()
-        keep = self.keep_sets(v)
+        keep = kept_levels(self.counts, self.kept_categoricals(v))
         none = F.lit(None).cast("string")
         rows = v.select("column", "role", "verdict", none.alias("value"), F.lit(0).alias("kind")).unionByName(
             keep.select("column", none.alias("role"), none.alias("verdict"), "value", F.lit(1).alias("kind"))
