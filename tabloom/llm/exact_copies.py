@@ -41,7 +41,8 @@ def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         shared = rest.groupBy("_group", "_part").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
         # Numbered once and stored: a lost executor must not renumber groups.
         shared = stages.write(shared.withColumn("_next", F.monotonically_increasing_id()), "groups")
-        split = rest.join(shared, ["_group", "_part"], "left")
+        # Groups grow in number with the documents: they are shuffled to their rows at every size.
+        split = rest.join(shared.hint("merge"), ["_group", "_part"], "left")
         ended = F.col("_n").isNull() | (F.octet_length("_part") < width)
         split = split.withColumn("_settled", ended).select(
             *own, F.col("_next").alias("_group"), "_settled", F.when(~ended, F.col("_bytes")).alias("_bytes"))
@@ -59,6 +60,6 @@ def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     copies = stages.write(rows.where(F.col("_group").isNotNull()).withColumn("_row", F.monotonically_increasing_id()), "copies")
     best = F.max(F.struct(F.col(f"`{key}`").alias("key"), F.col("_row").alias("row")))
     groups = copies.groupBy("_round", "_group").agg(F.count(F.lit(1)).alias("group_size"), best.alias("_best"))
-    marked = copies.join(groups, ["_round", "_group"]).select(
+    marked = copies.join(groups.hint("merge"), ["_round", "_group"]).select(
         *own, F.col("_best.key").alias("keep_id"), "group_size", (F.col("_row") == F.col("_best.row")).alias("kept"))
     return single.unionByName(marked)

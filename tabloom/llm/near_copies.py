@@ -136,6 +136,7 @@ def _sketched(text: Column, words: int) -> Column:
             full = [s for s in sets if len(s)]
             own = iter(zip(parities(full), buckets(signatures(full)), strict=True) if full else [])
             out += [(len(s), _digest(s), *next(own)) if len(s) else (0, None, None, None) for s in sets]
+        _HASHES.clear()  # a worker outlives its tasks
         return pd.DataFrame(out, columns=["n", "digest", "parity", "buckets"])
 
     return sketch(F.coalesce(text, F.lit("")))
@@ -147,6 +148,7 @@ def _sets(text: Column, words: int) -> Column:
     @F.pandas_udf("digest binary, hashes array<long>")
     def read(texts: pd.Series) -> pd.DataFrame:
         sets = [shingles(text, words) for text in texts]
+        _HASHES.clear()
         return pd.DataFrame({"digest": [_digest(s) for s in sets], "hashes": [s.view(np.int64) for s in sets]})
 
     # Called so, the function isn't moved below the join that picks the texts.

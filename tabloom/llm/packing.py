@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,44 +22,41 @@ from pyspark.sql import functions as F
 _LATIN = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
 _PARTS = re.compile(rf"[^{_LATIN}]*[{_LATIN}]++(?![^\x00-\x7f])|.+", re.DOTALL)
 _LETTERS = re.compile(f"[{_LATIN}]+")
-# Characters at which Python splits words but the tokenizer doesn't.
-_SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
-REMEMBER_WORDS = 800_000
+# A task remembers the ids of so many words of up to so many characters, about 60 MB.
+REMEMBER_WORDS = 400_000
 REMEMBER_CHARS = 48
+# Bytes of text whose words are told apart together, unless one document has more.
+BLOCK_BYTES = 4_000_000
 
 
 class WordCoder(dict):
-    """Token ids, packed little-endian unsigned 32-bit, of texts under a word-end BPE tokenizer.
+    """Token ids, packed little-endian unsigned 32-bit, of words under a word-end BPE tokenizer.
 
     The tokenizer drops white space and never joins what stands on either side of it, nor a
     Latin letter and the ASCII character of another kind after it, so a text's ids are those of
-    its words in order. As a dict it maps words already met to their ids. Strings of special
-    tokens within a text are ordinary text.
+    its words in order. As a dict it maps words already met to their ids. The tokenizer's special
+    tokens count as such where a text spells them out.
     """
 
-    def __init__(self, definition: str):
-        # One task, one core: the library's own threads would take other tasks' time.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
+    def __init__(self, tokenizer) -> None:
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        for token, i in self.tokenizer.get_vocab().items():
+        self.tokenizer = tokenizer
+        self.special = [str(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+        self.ends = np.zeros(tokenizer.get_vocab_size(), bool)
+        for token, i in tokenizer.get_vocab().items():
             self.ends[i] = token.endswith("</w>")
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def learn(self, texts: pd.Series) -> None:
-        """Encode the words of `texts` that are new, all plain ones in one call."""
+    def _parts(self, word: str) -> list[str]:
+        return [word] if any(token in word for token in self.special) else _PARTS.findall(word)
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Encode the words that are new, all plain ones in one call."""
         if len(self) >= REMEMBER_WORDS:
             self.clear()
-        words = set()
-        for text in texts:
-            words.update(text.split())
-        parts = {part for word in words if word not in self and len(word) <= REMEMBER_CHARS for part in _PARTS.findall(word)}
+        parts = {part for word in words if word not in self and len(word) <= REMEMBER_CHARS for part in self._parts(word)}
         plain = [part for part in parts if part not in self and _LETTERS.fullmatch(part)]
         if plain:
             ids = self._ids(" ".join(plain))
@@ -68,37 +67,55 @@ class WordCoder(dict):
                 start = end
 
     def __missing__(self, word: str) -> bytes:
-        parts = _PARTS.findall(word)
+        parts = self._parts(word)
         packed = b"".join(map(self.__getitem__, parts)) if len(parts) > 1 else self._ids(word).tobytes()
         if len(word) <= REMEMBER_CHARS:
             self[word] = packed
         return packed
 
-    def encode(self, text: str) -> bytes:
-        if any(x in text for x in _SEPARATORS):
-            return self._ids(text).tobytes()
-        return b"".join(map(self.__getitem__, text.split()))
+    def encode(self, texts: pa.Array, end: bytes) -> pa.Array:
+        """The ids of each text, then `end`. Each different word is looked up once."""
+        split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
+        words = split.flatten().dictionary_encode()
+        different = words.dictionary.to_pylist()
+        self.learn(different)
+        ids = pa.array([self[word] for word in different], pa.binary()).take(words.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(pc.list_value_length(split))), pa.int32()), ids), b"")
+        return pc.binary_join_element_wise(joined, end, b"")
 
 
-_CODERS: dict[str, WordCoder] = {}
+_TOKENIZERS: dict[str, object] = {}
+
+
+def _tokenizer(definition: str):
+    """The tokenizer of a definition; a Python worker builds it once."""
+    if definition not in _TOKENIZERS:
+        # One task, one core: the library's own threads would take other tasks' time.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        _TOKENIZERS.clear()
+        _TOKENIZERS[definition] = Tokenizer.from_str(definition)
+    return _TOKENIZERS[definition]
 
 
 def token_ids(text: Column, tokenizer_path: str, end_id: int) -> Column:
     """Packed token ids of a text column with `end_id` after them; a NULL text counts as empty.
 
-    The tokenizer's definition, of fixed size, travels with the function.
+    The tokenizer's definition, of fixed size, travels with the function. The words that a task
+    remembers are released when it ends.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
     end = np.array([end_id], "<u4").tobytes()
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        if definition not in _CODERS:
-            _CODERS[definition] = WordCoder(definition)
-        coder = _CODERS[definition]
-        coder.learn(texts)
-        return pd.Series([coder.encode(text) + end for text in texts], dtype=object)
+    @F.arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder = WordCoder(_tokenizer(definition))
+        for texts in batches:
+            sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
+            cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // BLOCK_BYTES)) + 1).tolist(), len(texts)]
+            yield pa.concat_arrays([coder.encode(texts.slice(a, b - a), end) for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
 
     return encode(F.coalesce(text, F.lit("")))
 
@@ -142,8 +159,3 @@ def pack(docs: DataFrame, tokenizer_path: str, text: str = "text", end_id: int =
     counted = coded.withColumn("doc_tokens", F.floor(F.octet_length("ids") / 4).cast("long"))
     pieces = counted.select(*kept, "doc_tokens", F.inline(binary_pieces(F.col("ids"), F.col("doc_tokens"), capacity)))
     return pieces.withColumn("sequence_id", F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))
-
-
-def write_buckets(pieces: DataFrame, path: str) -> None:
-    """Store packed pieces with one folder per sequence length, to draw equal-shaped batches from."""
-    pieces.withColumn("bucket", F.col("length")).write.partitionBy("bucket").parquet(path)
