@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 _LATIN = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
 _PARTS = re.compile(rf"[^{_LATIN}]*[{_LATIN}]++(?![^\x00-\x7f])|.+", re.DOTALL)
 _LETTERS = re.compile(f"[{_LATIN}]+")
-# A task remembers the ids of so many words of up to so many characters, about 60 MB.
-REMEMBER_WORDS = 400_000
+# A task remembers the ids of so many words of up to so many characters, about 30 MB.
+REMEMBER_WORDS = 200_000
 REMEMBER_CHARS = 48
 # Bytes of text whose words are told apart together, unless one document has more.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
 
 
 class WordCoder(dict):
@@ -115,7 +115,8 @@ def token_ids(text: Column, tokenizer_path: str, end_id: int) -> Column:
         for texts in batches:
             sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
             cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // BLOCK_BYTES)) + 1).tolist(), len(texts)]
-            yield pa.concat_arrays([coder.encode(texts.slice(a, b - a), end) for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                yield coder.encode(texts.slice(a, b - a), end)
 
     return encode(F.coalesce(text, F.lit("")))
 
