@@ -101,3 +101,7 @@ class Stages:
                 target = jvm.org.apache.hadoop.fs.Path(path)
                 target.getFileSystem(conf).delete(target, True)
                 self._written[id(table)] = (table, "")
+
+    def drop_all_but(self, *kept: DataFrame) -> None:
+        """Delete every table written so far that isn't among `kept`."""
+        self.drop(*[table for table, path in list(self._written.values()) if path and all(table is not k for k in kept)])
