@@ -108,6 +108,8 @@ def remove_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text
     gone = copies.select("row", F.explode(F.sequence("place", F.col("place") + F.col("need") - 1)).alias("place")).distinct()
     gone = gone.join(lines.select("row", "place", "line"), ["row", "place"]).groupBy(F.col("row").alias("_row")).agg(
         F.sort_array(F.collect_list("line")).alias("removed_lines"))
+    gone = stages.write(gone, "gone")
+    stages.drop_all_but(docs, gone)
 
     @F.pandas_udf("string")
     def without(texts: pd.Series, removed: pd.Series) -> pd.Series:
