@@ -6,8 +6,9 @@ with equal anchors, so the work goes in two steps:
 
 1. Only checksums of the stretches are shuffled, by anchor. A stretch equal to an earlier one is a
    later copy as a whole, and one whose anchor no different stretch has repeats nothing.
-2. The bytes of the remaining stretches, each different one once, go to their anchor's shard. A
-   shard's suffix array groups its equal windows; all but the first of each group are later copies.
+2. The bytes of the remaining stretches, each different one once, go to their anchor's shard. Those
+   that differ on both sides of the anchor from all others there share no window. For the rest, a
+   suffix array groups equal windows; all but the first of each group are later copies.
 
 An anchor with very many different stretches, such as a common phrase, isn't kept together: each
 of its windows goes to a shard of its own content. Copies that meet in one block of documents are
@@ -17,6 +18,7 @@ settled there, before any shuffle, so a passage in a third of all documents send
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -28,6 +30,8 @@ from pyspark.sql import functions as F
 from tabloom.llm.suffix_array import suffix_array
 
 WINDOW, _ANCHOR = 100, 16
+#: Bytes beside an anchor, at most half of what a window has there and a multiple of 8.
+BESIDE = (WINDOW - _ANCHOR) // 2 // 8 * 8
 #: Bytes of distinct stretches that a suffix array is built over, unless one anchor has more.
 SHARD_BYTES = 1 << 21
 #: Different stretches that one anchor may bring to a shard; beyond it, its windows are dealt out singly.
@@ -70,14 +74,18 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out)
 
 
+def _hashes(words: np.ndarray) -> np.ndarray:
+    """A hash of the 16 bytes from every position on."""
+    out = (words[:-8] * np.uint64(_STEP)) ^ (words[8:] * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(7))
+    return (out ^ out >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+
+
 def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Anchor, checksum, start and size of every stretch whose windows share an anchor."""
     if len(text) < WINDOW:
         none = np.zeros(0, np.int64)
         return none, none, none, none
-    words = _words(np.frombuffer(text, np.uint8))
-    hashes = (words[:-8] * np.uint64(_STEP)) ^ (words[8:] * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(7))
-    hashes = (hashes ^ hashes >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    hashes = _hashes(_words(np.frombuffer(text, np.uint8)))
     # The upper half orders the stretches, the place breaks ties: the first of equal ones counts.
     low = hashes >> np.uint64(32) << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
     wide, size = WINDOW - _ANCHOR + 1, 1
@@ -217,6 +225,29 @@ def _singly(windows: dict[bytes, tuple[int, int, int]]) -> list[tuple]:
     return [(key, tie, shard(window), at, at + WINDOW, window) for window, (key, tie, at) in windows.items()]
 
 
+def comparable(parts: list[bytes], anchors: list[int]) -> np.ndarray:
+    """Whether each part, a stretch with the anchor given, may share a window with another part.
+
+    Equal windows hold their anchor at the same place, and at least BESIDE bytes of them lie on one
+    side of it. So a part whose anchor has other bytes on both sides than in all other parts shares none.
+    """
+    sizes = np.array([len(p) for p in parts])
+    ends, values = np.cumsum(sizes), np.array(anchors, np.int64).view(np.uint64)
+    words = _words(np.frombuffer(b"".join(parts) + bytes(_ANCHOR), np.uint8))
+    hashes = _hashes(words)[:ends[-1]]
+    part, first = np.unique(np.repeat(np.arange(len(parts)), sizes)[np.repeat(values, sizes) == hashes], return_index=True)
+    at = np.flatnonzero(np.repeat(values, sizes) == hashes)[first]
+    out = np.zeros(len(parts), bool)
+    for offset, inside in ((-BESIDE, at - BESIDE >= (ends - sizes)[part]), (_ANCHOR, at + _ANCHOR + BESIDE <= ends[part])):
+        mixed = values[part[inside]]
+        for k in range(0, BESIDE, 8):
+            mixed = (mixed ^ words[at[inside] + offset + k]) * np.uint64(_STEP)
+            mixed ^= mixed >> np.uint64(31)
+        _, group, counts = np.unique(mixed, return_inverse=True, return_counts=True)
+        out[part[inside]] |= counts[group] > 1
+    return out
+
+
 def later_windows(parts: list[bytes]) -> list[list[tuple[int, int]]]:
     """For each part, the spans covered by windows that also begin earlier, in it or before it."""
     text = np.frombuffer(b"\0".join(parts) + bytes(WINDOW), np.uint8)
@@ -250,14 +281,21 @@ def later_windows(parts: list[bytes]) -> list[list[tuple[int, int]]]:
 def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans of later copies from pieces sorted by anchor, key, tie and start."""
     found: list[tuple] = []
+    waiting: list[tuple[bytes, tuple]] = []
+    anchors: list[int] = []
     shard: list[tuple[bytes, tuple]] = []
     distinct: dict[bytes, tuple] = {}
     held, now = 0, None
 
-    def solve() -> None:
-        for (_, (key, tie, start)), spans in zip(shard, later_windows([x[0] for x in shard]), strict=True):
-            found.extend((key, tie, start + a, start + b) for a, b in spans)
-        shard.clear()
+    def solve(last: bool = False) -> None:
+        if waiting:
+            shard.extend(compress(waiting, comparable([x[0] for x in waiting], anchors)))
+            waiting.clear()
+            anchors.clear()
+        if shard and (last or sum(len(x[0]) for x in shard) > SHARD_BYTES):
+            for (_, (key, tie, start)), spans in zip(shard, later_windows([x[0] for x in shard]), strict=True):
+                found.extend((key, tie, start + a, start + b) for a, b in spans)
+            shard.clear()
 
     for batch in batches:
         for key, tie, anchor, start, end, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
@@ -266,7 +304,8 @@ def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             if anchor != now:
                 if len(distinct) > 1:
-                    shard += distinct.items()
+                    waiting += distinct.items()
+                    anchors += [now] * len(distinct)
                     held += sum(map(len, distinct))
                     if held > SHARD_BYTES:
                         solve()
@@ -278,9 +317,9 @@ def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _rows(found, _SPANS)
         found = []
     if len(distinct) > 1:
-        shard += distinct.items()
-    if shard:
-        solve()
+        waiting += distinct.items()
+        anchors += [now] * len(distinct)
+    solve(last=True)
     yield _rows(found, _SPANS)
 
 

@@ -2,6 +2,7 @@
 
 import collections
 import os
+import random
 import re
 import time
 
@@ -116,6 +117,19 @@ def test_exact_copies(odd_docs, texts):
     assert sum(r["kept"] for r in out) == len(groups)
 
 
+def test_only_stretches_that_may_share_a_window_are_compared():
+    draw = random.Random(3)
+    other = lambda n: bytes(draw.choices(range(97, 123), k=n))
+    common, found = other(130), {}
+    for text in (other(200) + common[40:74] + other(200), other(200) + common + other(200), other(150) + common + other(150), other(90) + common[40:74] + other(90)):
+        for anchor, _, start, size in zip(*(c.tolist() for c in repeated_bytes.stretches(text)), strict=True):
+            found.setdefault(anchor, []).append(text[start:start + size])
+    parts, anchors = zip(*((part, anchor) for anchor, group in found.items() if len(group) > 1 for part in group), strict=True)
+    kept = repeated_bytes.comparable(list(parts), list(anchors))
+    shares = [any(p[i:i + 100] in q for i in range(len(p) - 99) for q in parts if q is not p) for p in parts]
+    assert any(shares) and not all(kept) and all(k for k, s in zip(kept, shares, strict=True) if s)
+
+
 @pytest.mark.parametrize("busy", [repeated_bytes.BUSY, 2])
 def test_repeated_bytes(odd_docs, texts, busy):
     named = odd_docs.withColumns({name: F.lit(1) for name in ("key", "tie", "row", "spans", "bytes")})
