@@ -83,3 +83,32 @@ def test_depth_one_tree_finds_the_best_gini_split(spark):
         for t in sorted(set(xs))[:-1]
     )
     assert math.isclose(ours, best, rel_tol=1e-12)
+
+
+def _one_hot_rows(spark, n=3000):
+    c = F.pmod(F.xxhash64("id"), F.lit(40))
+    df = spark.range(n).select(c.cast("string").alias("c"), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(9)).cast("string").alias("d"), (F.col("id") % 20).cast("double").alias("x"))
+    return df.withColumn("y", F.when(F.col("c").isin("3", "5", "8") | (F.col("d") == "2") & (F.col("x") > 6), 1).otherwise(0))
+
+
+def test_counted_tree_is_the_tree_of_mllib(spark):
+    from pyspark.ml.classification import DecisionTreeClassifier
+
+    df = _one_hot_rows(spark).withColumn("y", F.col("y").cast("double"))
+    encoded = Pipeline(stages=M.encoder_stages(["c", "d"], ["x"])).fit(df).transform(df).select("features", "y")
+    ours = M.classifier("tree", "y").fit(encoded)
+    theirs = DecisionTreeClassifier(labelCol="y", maxDepth=5, maxBins=32).fit(encoded)
+    assert type(ours) is type(theirs) and ours.numNodes == theirs.numNodes > 5
+    probabilities = [[tuple(r.probability) for r in m.transform(encoded).collect()] for m in (ours, theirs)]
+    assert probabilities[0] == probabilities[1]
+
+
+def test_tree_keeps_only_the_features_a_row_sets(spark):
+    from tabloom.ml import trees
+
+    df = _one_hot_rows(spark, 200)
+    encoded = Pipeline(stages=M.encoder_stages(["c", "d"], ["x"])).fit(df).transform(df)
+    bins = trees.learn_bins(encoded, "features", 32)
+    rows = encoded.select(F.col("y").alias("label"), F.lit(0.0).alias("draw"), F.unwrap_udt("features").alias("vector"))
+    coded = rows.mapInArrow(lambda b: trees.listed_cells(b, bins), "label int, draw double, cells array<int>")
+    assert len(bins.edges) > 40 and coded.agg(F.max(F.size("cells"))).first()[0] == 3
