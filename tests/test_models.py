@@ -112,3 +112,11 @@ def test_tree_keeps_only_the_features_a_row_sets(spark):
     rows = encoded.select(F.col("y").alias("label"), F.lit(0.0).alias("draw"), F.unwrap_udt("features").alias("vector"))
     coded = rows.mapInArrow(lambda b: trees.listed_cells(b, bins), "label int, draw double, cells array<int>")
     assert len(bins.edges) > 40 and coded.agg(F.max(F.size("cells"))).first()[0] == 3
+
+
+def test_compared_models_are_those_fitted_alone(spark):
+    df = _one_hot_rows(spark)
+    counts = M.confusion(M.compare(df, df, ["c", "d"], ["x"], "y", []), "y", ["model"]).collect()
+    for name in M.MODEL_NAMES:
+        alone = M.confusion(M.score(M.fit(df, name, ["c", "d"], ["x"], "y"), df, "y"), "y").collect()
+        assert {tuple(r) for r in alone} == {tuple(r)[1:] for r in counts if r["model"] == name}
