@@ -120,3 +120,14 @@ def test_compared_models_are_those_fitted_alone(spark):
     for name in M.MODEL_NAMES:
         alone = M.confusion(M.score(M.fit(df, name, ["c", "d"], ["x"], "y"), df, "y"), "y").collect()
         assert {tuple(r) for r in alone} == {tuple(r)[1:] for r in counts if r["model"] == name}
+
+
+def test_each_split_is_written_even_without_rows(spark, tmp_path):
+    from tabloom.plans import training
+
+    for name, share in (("both", 0.6), ("one", 1.0)):
+        tagged = training.random_split(spark.range(200), share, key=["id"])
+        training.write_splits(tagged, str(tmp_path / name))
+        stored = spark.read.parquet(str(tmp_path / name)).select("id", "split")
+        assert {tuple(r) for r in stored.collect()} == {tuple(r) for r in tagged.collect()}
+        assert (spark.read.parquet(str(tmp_path / name / "split=test")).count() == 0) == (name == "one")
