@@ -8,16 +8,22 @@ secrets, and the rest as ordinary strings, but for those that a first network, t
 them, takes for secrets: the patterns may have missed them. Half of the findings are shown without
 their context, so that the network learns what secrets look like, not only the words before them.
 Its scores are calibrated and its threshold set on strings it wasn't trained on.
+
+All different strings of the texts take part. They are dealt into groups by their hash; each round
+trains one copy of the network per group, on the executors, and goes on from the copies' mean.
 """
 
 from __future__ import annotations
 
+import copy
 import random
 import re
 from bisect import bisect_right
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +47,12 @@ BEFORE, HEAD, TAIL, AFTER = 20, 40, 12, 12
 INSIDE = HEAD + TAIL
 #: Invented examples of either class.
 INVENTED = 1500
-#: Labelled findings of either class to train on and calibrate with, at most.
-SAMPLE = 3000
+#: Different strings in a group, on average, and how often each group trains its copy.
+GROUP, ROUNDS = 10_000, 5
+#: Steps of a round, at least; larger groups take more, so that each round sees every string.
+STEPS, BATCH = 80, 256
+#: Means and counts are added up as whole numbers, so that their order can't change a network.
+_UNIT = 1 << 30
 RECALL = 0.99
 #: No candidate needs a higher probability than this.
 CERTAIN = 0.95
@@ -119,69 +129,93 @@ def invented(n: int, seed: int = 7) -> list[tuple[str, bool]]:
     return out
 
 
+_SHAPES = [(_WIDTH, _SYMBOLS, _FILTERS), (_FILTERS,), (3 * _FILTERS,), (1,)]
+_CUTS = np.cumsum([np.prod(shape) for shape in _SHAPES])
+
+
+def _parts(flat: np.ndarray) -> list[np.ndarray]:
+    """Filters, their bias, the logistic unit's weights and its offset, as views of one array."""
+    return [part.reshape(shape) for part, shape in zip(np.split(flat, _CUTS[:-1]), _SHAPES, strict=True)]
+
+
 class Network:
     """One convolution over characters, its strongest answers before, inside and after the candidate,
     and a logistic unit on those; `threshold` applies to calibrated probabilities."""
 
     def __init__(self, seed: int = 0):
         draw = np.random.default_rng(seed)
-        self.filters = draw.normal(0, 0.3, (_WIDTH, _SYMBOLS, _FILTERS))
-        self.bias = np.zeros(_FILTERS)
-        self.weights = draw.normal(0, 0.3, 3 * _FILTERS)
-        self.offset = np.zeros(1)
+        self.values = np.zeros(_CUTS[-1])
+        filters, _, weights, _ = _parts(self.values)
+        filters[:], weights[:] = draw.normal(0, 0.3, filters.shape), draw.normal(0, 0.3, weights.shape)
         self.scale, self.shift, self.threshold = 1.0, 0.0, 0.5
 
     def _pooled(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        filters, bias, _, _ = _parts(self.values.astype(np.float32))
         n = codes.shape[1] - _WIDTH + 1
-        answers = sum(self.filters[k][codes[:, k:k + n]] for k in range(_WIDTH)) + self.bias
+        answers = np.take(filters[0] + bias, codes[:, :n], 0)
+        for k in range(1, _WIDTH):
+            answers += np.take(filters[k], codes[:, k:k + n], 0)
         cuts = [0, BEFORE - _WIDTH + 1, BEFORE + INSIDE - _WIDTH + 1, n]
         at = np.concatenate([answers[:, a:b].argmax(1) + a for a, b in zip(cuts, cuts[1:])], 1)
         return answers[np.arange(len(codes))[:, None], at, np.arange(3 * _FILTERS) % _FILTERS], at
 
     def logits(self, codes: np.ndarray) -> np.ndarray:
-        return np.maximum(self._pooled(codes)[0], 0) @ self.weights + self.offset[0]
+        _, _, weights, offset = _parts(self.values)
+        parts = [np.maximum(self._pooled(codes[i:i + 2000])[0], 0) @ weights + offset[0] for i in range(0, len(codes), 2000)]
+        return np.concatenate([np.zeros(0), *parts])
 
     def secret(self, codes: np.ndarray) -> np.ndarray:
         odds = self.scale * self.logits(codes) + self.shift
         return 1 / (1 + np.exp(-np.clip(odds, -50, 50))) >= self.threshold
 
-    def fit(self, codes: np.ndarray, labels: np.ndarray, steps: int = 400, batch: int = 256, seed: int = 1) -> None:
-        """Adam on the logistic loss; batches hold as many secrets as other strings."""
+    def fit(self, codes: np.ndarray, labels: np.ndarray, steps: int = 400, batch: int = BATCH, seed: int = 1, rate: float = 0.02) -> None:
+        """Adam on the logistic loss; batches hold as many secrets as other strings, each class in an
+        order that comes back to a string only after all others."""
         draw = np.random.default_rng(seed)
+        half = batch // 2
         groups = [np.flatnonzero(labels == x) for x in (0, 1)]
-        values = [self.filters, self.bias, self.weights, self.offset]
-        first, second = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
+        orders = [np.concatenate([draw.permutation(g) for _ in range(-(-steps * half // len(g)))]) for g in groups]
+        first, second = np.zeros_like(self.values), np.zeros_like(self.values)
+        _, _, weights, offset = _parts(self.values)
         for step in range(1, steps + 1):
-            rows = np.concatenate([draw.choice(g, batch // 2) for g in groups])
+            rows = np.concatenate([order[(step - 1) * half:step * half] for order in orders])
             x, y = codes[rows].copy(), labels[rows]
             alone = draw.random(len(rows)) < 0.5
             x[alone, :BEFORE] = x[alone, -AFTER:] = 0
             pooled, at = self._pooled(x)
             active = np.maximum(pooled, 0)
-            error = (1 / (1 + np.exp(-np.clip(active @ self.weights + self.offset[0], -50, 50))) - y) / len(rows)
-            back = error[:, None] * self.weights * (pooled > 0)
-            filters = np.zeros_like(self.filters)
+            error = (1 / (1 + np.exp(-np.clip(active @ weights + offset[0], -50, 50))) - y) / len(rows)
+            back = error[:, None] * weights * (pooled > 0)
+            filters = np.zeros(_SHAPES[0])
             place = np.arange(3 * _FILTERS) % _FILTERS
             for k in range(_WIDTH):
                 np.add.at(filters[k], (np.take_along_axis(x, at + k, 1), place[None]), back)
-            grads = [filters, back.sum(0).reshape(3, _FILTERS).sum(0), active.T @ error, error.sum(keepdims=True)]
-            for value, grad, m, v in zip(values, grads, first, second, strict=True):
-                m += 0.1 * (grad - m)
-                v += 0.01 * (grad * grad - v)
-                value -= 0.02 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
+            grad = np.concatenate([filters.ravel(), back.sum(0).reshape(3, _FILTERS).sum(0), active.T @ error, [error.sum()]])
+            first += 0.1 * (grad - first)
+            second += 0.01 * (grad * grad - second)
+            self.values -= rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
 
     def calibrate(self, codes: np.ndarray, labels: np.ndarray, recall: float) -> None:
-        """Fit scale and shift of the scores to the labels by Newton steps, and take the highest
-        threshold up to `CERTAIN` that still finds the share `recall` of the secrets."""
-        z = self.logits(codes)
+        self.calibrate_scores(self.logits(codes), labels, np.ones(len(labels)), recall)
+
+    def calibrate_scores(self, z: np.ndarray, labels: np.ndarray, times: np.ndarray, recall: float) -> None:
+        """Fit scale and shift of scores, each found a number of times, to the labels by Newton steps,
+        and take the highest threshold up to `CERTAIN` that still finds the share `recall` of the secrets."""
         x, p = np.stack([z, np.ones_like(z)], 1), np.array([1.0, 0.0])
-        soft = np.where(labels > 0, (labels.sum() + 1) / (labels.sum() + 2), 1 / ((labels == 0).sum() + 2))
+        secret, other = times[labels > 0].sum(), times[labels == 0].sum()
+        soft = np.where(labels > 0, (secret + 1) / (secret + 2), 1 / (other + 2))
+        loss = lambda p: times @ (np.logaddexp(0, x @ p) - soft * (x @ p)) + ((p - [1, 0]) ** 2).sum() / 2
         for _ in range(30):
             q = 1 / (1 + np.exp(-np.clip(x @ p, -30, 30)))
-            p = p - np.linalg.solve((x.T * (q * (1 - q))) @ x + np.eye(2), x.T @ (q - soft) + p - [1, 0])
+            move = np.linalg.solve((x.T * (times * q * (1 - q))) @ x + np.eye(2), x.T @ (times * (q - soft)) + p - [1, 0])
+            while np.abs(move).max() > 1e-9 and loss(p - move) > loss(p):
+                move = move / 2
+            p = p - move
         self.scale, self.shift = float(max(p[0], 1e-3)), float(p[1])
-        q = np.sort(1 / (1 + np.exp(-np.clip(self.scale * z[labels > 0] + self.shift, -50, 50))))
-        self.threshold = min(CERTAIN, float(q[int((1 - recall) * len(q))]))
+        order = np.argsort(z[labels > 0])
+        missed = np.searchsorted(np.cumsum(times[labels > 0][order]), int((1 - recall) * secret), side="right")
+        odds = self.scale * z[labels > 0][order][missed] + self.shift
+        self.threshold = min(CERTAIN, float(1 / (1 + np.exp(-np.clip(odds, -50, 50)))))
 
 
 def labelled(text: Column) -> Column:
@@ -196,35 +230,63 @@ def labelled(text: Column) -> Column:
     return label(F.coalesce(text, F.lit("")))
 
 
-def train(docs: DataFrame, text: str = "text", sample: int = SAMPLE, recall: float = RECALL) -> Network:
-    """Train the network on labelled findings of all `docs` and on invented ones.
+def train(docs: DataFrame, text: str = "text", recall: float = RECALL, group: int = GROUP) -> Network:
+    """Train the network on the labelled findings of all `docs` and on invented ones.
 
-    Each different string counts once. At most `sample` strings of each class are taken, those with
-    the smallest hashes; about a fourth of all serves calibration only.
+    Each different string counts once; about a fourth of all serves calibration only. Strings are
+    dealt into groups of about `group`, and every group trains with all invented examples too.
     """
+    spark = docs.sparkSession
     found = docs.select(F.explode(labelled(F.col(text))).alias("x")).select("x.*")
     strings = found.groupBy("secret", F.substring("window", BEFORE + 1, INSIDE).alias("string")).agg(F.min("window").alias("window"))
-    stages = Stages(docs.sparkSession, "secret-candidates")
+    stages = Stages(spark, "secret-candidates")
     strings = stages.write(strings, "strings")
-    rows = []
-    for secret in (True, False):  # bounded samples: small lists on the driver, whatever the table's size
-        mine = strings.where(F.col("secret") == secret).orderBy(F.xxhash64("string"), "string").limit(sample).collect()
-        rows += [(r["window"], secret) for r in mine]
-    stages.drop(strings)
-    ordinary = [x for x, secret in rows if not secret]
-    sure = [x for x in rows if x[1]] + invented(INVENTED)
-    if ordinary:
-        doubtful = _trained(sure, recall).secret(coded(ordinary))
-        sure += [(x, False) for x, secret in zip(ordinary, doubtful, strict=True) if not secret]
-    return _trained(sure, recall)
-
-
-def _trained(rows: list[tuple[str, bool]], recall: float) -> Network:
-    codes, labels = coded([x for x, _ in rows]), np.array([float(secret) for _, secret in rows])
-    held = np.random.default_rng(2).random(len(rows)) < 0.25
-    network = Network()
-    network.fit(codes[~held], labels[~held])
-    network.calibrate(codes[held], labels[held], recall)
+    n_groups = -(-strings.count() // group) or 1
+    dealt = strings.select(F.pmod(F.xxhash64("string"), F.lit(n_groups)).alias("group"), F.struct("window", "secret").alias("x"))
+    empty = spark.range(n_groups).select(F.col("id").alias("group"), F.lit(None).cast(dealt.schema["x"].dataType).alias("x"))
+    together = dealt.unionByName(empty).repartition(n_groups, "group").groupBy("group").agg(F.sort_array(F.collect_list("x")).alias("strings"))
+    groups = stages.write(together, "groups")
+    doubtful = _trained(groups, n_groups, recall, lambda codes: np.ones(len(codes), bool))
+    network = _trained(groups, n_groups, recall, doubtful.secret)
+    stages.drop(strings, groups)
+    return network
+
+
+def _trained(groups: DataFrame, n_groups: int, recall: float, doubtful: Callable[[np.ndarray], np.ndarray]) -> Network:
+    """A network trained on all groups but for the ordinary strings that are `doubtful`."""
+    network, made_up = Network(), invented(INVENTED)
+
+    def totals(each: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """What `each` counts at each place in all groups, given their codes, labels and held-out rows."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for strings in batch.column("strings"):
+                    rows = made_up + [(x["window"], x["secret"]) for x in strings.as_py()]
+                    codes, labels = coded([x for x, _ in rows]), np.array([float(secret) for _, secret in rows])
+                    held = np.random.default_rng(2).random(len(rows)) < 0.25
+                    open_ones = np.flatnonzero((labels == 0) & (np.arange(len(rows)) >= len(made_up)))
+                    used = np.delete(np.arange(len(rows)), open_ones[doubtful(codes[open_ones])])
+                    at, n = each(codes[used], labels[used], held[used])
+                    yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(n, pa.int64())], names=["at", "n"])
+
+        found = groups.select("strings").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).orderBy("at").toArrow()
+        return found["at"].to_numpy(), found["n"].to_numpy()
+
+    def learn(codes: np.ndarray, labels: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        own, larger = copy.deepcopy(network), int(np.bincount(labels[~held].astype(int)).max())
+        own.fit(codes[~held], labels[~held], max(STEPS, -(-2 * larger // BATCH)), seed=turn, rate=0.02 / 2 ** turn)
+        return np.arange(len(own.values)), np.rint(own.values * _UNIT).astype(np.int64)
+
+    def score(codes: np.ndarray, labels: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Held-out strings by label and score, in hundredths."""
+        z = np.rint(np.clip(network.logits(codes[held]), -500, 500) * 100).astype(np.int64)
+        return np.unique(2 * z + labels[held].astype(np.int64), return_counts=True)
+
+    for turn in range(ROUNDS):
+        network.values = totals(learn)[1] / n_groups / _UNIT
+    at, n = totals(score)
+    network.calibrate_scores((at >> 1) / 100, at & 1, n, recall)
     return network
 
 

@@ -232,6 +232,18 @@ def test_network_finds_held_out_secrets():
     assert hits[truth].mean() > 0.95 and hits[~truth].mean() < 0.05
 
 
+def test_every_string_trains_the_network(spark):
+    """Leaving out a few of many strings changes the network, dealing the rows differently doesn't."""
+    strings = [f"item{i}.{i * 7919 % 10007}" for i in range(3300)]
+    docs = spark.createDataFrame([(x,) for x in strings], "text string")
+    windows = secrets.coded([x for x, _ in secrets.invented(20)])
+    scores = lambda rows: secrets.train(rows).logits(windows).tolist()
+    padded = F.rpad("text", secrets.INSIDE, "\0")  # the part of a window that tells strings apart
+    most = docs.orderBy(F.xxhash64(padded)).limit(3200)
+    whole = scores(docs)
+    assert whole == scores(docs.repartition(3)) and whole != scores(most)
+
+
 def test_license_notices(spark):
     notice = licenses.NOTICES["MIT"][2]
     rows = [(1, "Some code. Released under the MIT License."), (2, f"{'intro ' * 33}{notice} and more"), (3, "released under a license"), (4, None), (5, "")]
