@@ -31,9 +31,9 @@ from tabloom.plans import listing as L
 from tabloom.plans import upload as U
 from tabloom.plans.text import words
 from tabloom.plans.training import TrainingTable, saved_model
-from tabloom.session import new_output_dir
+from tabloom.session import compiled_in_parts, new_output_dir
 from tabloom.sources import csvline
-from tabloom.sources.tables import table_path
+from tabloom.sources.tables import dealt_out, table_path
 
 
 @dataclass
@@ -76,6 +76,15 @@ def _start(stream: DataFrame, batch_fn, checkpoint: str, mode: str, once: bool)
 # ---------------------------------------------------------------- telemetry upload ingestion
 
 
+def parsed_batch(batch: DataFrame) -> DataFrame:
+    """The parsed lines of a micro-batch, kept so that each line is parsed once and by any core.
+
+    Unless they are kept, Spark moves the test for valid records, which parses the line, to before
+    the lines are dealt out: the task that reads a file would parse all of it.
+    """
+    return U.parse(dealt_out(batch)).persist()
+
+
 def ingest_upload_stream(
     spark: SparkSession,
     source: FeedSource,
@@ -88,8 +97,7 @@ def ingest_upload_stream(
     """Parse the upload feed into the typed telemetry table and a quarantine table."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Parse each line once; both outputs read the parsed batch.
-        parsed = U.parse(batch).persist()
+        parsed = parsed_batch(batch)
         try:
             U.typed_from_parsed(parsed).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
             U.bad_from_parsed(parsed).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
@@ -126,11 +134,16 @@ def score_upload_stream(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        records = stored.recode(U.typed_records(batch)).withColumn("complete", stored.complete())
+        parsed = parsed_batch(batch)
+        records = stored.recode(U.typed_from_parsed(parsed)).withColumn("complete", stored.complete())
         scored = M.score(model, records, presets.TELEMETRY_LABEL, keep=["line_id", "complete"])
         known = lambda c: F.when(F.col("complete"), F.col(c)).alias(c)
         out = scored.select("line_id", presets.TELEMETRY_LABEL, known("probability"), known("prediction"))
-        out.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        try:
+            with compiled_in_parts(batch.sparkSession):
+                out.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        finally:
+            parsed.unpersist()
 
     return _run(_start(source.read(spark, schema), write_batch, checkpoint, "append", once), once)
 

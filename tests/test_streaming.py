@@ -121,6 +121,16 @@ def test_stateful_profiles_resume_without_double_counting(spark, data_dir, tmp_p
         assert got_rows == want_rows, name
 
 
+def test_lines_of_one_file_are_parsed_by_every_core(spark, data_dir, tmp_path):
+    lines = upload.load_lines(spark, os.path.join(data_dir, "sf0.01"))
+    lines.coalesce(1).write.parquet(str(tmp_path / "feed"))
+    table = str(tmp_path / "table")
+    feeds.ingest_upload_stream(spark, feeds.FeedSource(str(tmp_path / "feed")), table, str(tmp_path / "bad"), str(tmp_path / "ckpt"), lines.schema)
+    written = spark.read.parquet(table)
+    assert written.count() == upload.typed_records(lines).count()
+    assert written.select(F.input_file_name()).distinct().count() == spark.sparkContext.defaultParallelism
+
+
 def test_devices_are_scored_once_with_the_saved_model(spark, data_dir, tmp_path):
     from tabloom.plans import training
 
