@@ -114,6 +114,18 @@ def test_tree_keeps_only_the_features_a_row_sets(spark):
     assert len(bins.edges) > 40 and coded.agg(F.max(F.size("cells"))).first()[0] == 3
 
 
+def test_bins_of_numbers_are_learned_without_encoding_rows(spark):
+    from tabloom.ml import trees
+
+    df = _one_hot_rows(spark, 500).withColumn("x", F.when(F.col("x") != 7, F.col("x")))
+    encoded = Pipeline(stages=M.encoder_stages(["c"], ["x"])).fit(df).transform(df)
+    failing = F.when(F.raise_error(F.lit("a row was encoded")).isNull(), F.col("features"))
+    unread = encoded.withColumn("features", failing.alias("features", metadata=encoded.schema["features"].metadata))
+    want, got = trees.learn_bins(encoded, "features", 8), trees.learn_bins(unread, "features", 8, ["x"])
+    assert [e.tolist() for e in got.edges[1:]] == [e.tolist() for e in want.edges[1:]]
+    assert len(got.edges[0]) > 3 and str(got.edges[0]) == str(want.edges[0])
+
+
 def test_compared_models_are_those_fitted_alone(spark):
     df = _one_hot_rows(spark)
     counts = M.confusion(M.compare(df, df, ["c", "d"], ["x"], "y", []), "y", ["model"]).collect()
