@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tabloom import presets
 
@@ -13,6 +15,9 @@ from tabloom import presets
 # them into hash sets); larger ones are applied with joins, so nothing unbounded is collected.
 MAX_LITERAL_LEVELS = 50_000
 
+# A whole number as Spark writes it.
+_WHOLE_NUMBER = re.compile("0|-?[1-9][0-9]*")
+
 
 def collapse(
     df: DataFrame,
@@ -43,8 +48,10 @@ def collapse_levels(df: DataFrame, levels: dict[str, list[str]], columns: list[s
     for name in df.columns:
         if name in columns:
             text = F.col(name).cast("string")
-            kept = levels.get(name, [])
-            expr = F.when(text.isin(*kept), text).otherwise(F.lit(other)) if kept else F.lit(other)
+            value, kept = text, levels.get(name, [])
+            if isinstance(df.schema[name].dataType, IntegralType):  # only kept numbers have to become text
+                value, kept = F.col(name), [int(v) for v in kept if v and _WHOLE_NUMBER.fullmatch(v) and -(1 << 63) <= int(v) < 1 << 63]
+            expr = F.when(value.isin(*kept), text).otherwise(F.lit(other)) if kept else F.lit(other)
             out.append(expr.alias(name))
         else:
             out.append(F.col(name))

@@ -1,22 +1,27 @@
 """Column profiles computed for many columns in one pass.
 
-The core table is `value_counts`: every listed column is turned to text, the columns are
-stacked with `unpivot` (an `Expand`, no extra scan) and one `groupBy(column, value)` counts
-rows. The partial aggregate runs before the shuffle, so a hot value (one key holding a third
-of the rows) is combined map-side and never lands in one task. Level counts, the largest
-level, null counts, shares and keep-sets all follow from that table, so a profile of 74
-columns costs one scan and one shuffle, not 74 of each.
+The core table is `value_counts`: each task counts the levels of every listed column block by
+block, and one `groupBy(column, value)` adds these counts up. So a hot value (one key holding a
+third of the rows) never lands in one task. Level counts, the largest level, null counts, shares
+and keep-sets all follow from that table, so a profile of 74 columns costs one scan and one
+shuffle, not 74 of each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tabloom.functions.numbers import rounded_ratio
 
 # Keys that the levels of one count are dealt over when they look up its running total.
 _PARTS = 32
+# Rows of about this many bytes are counted at a time.
+_BLOCK_BYTES = 32 << 20
 
 
 def stacked_text(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -25,9 +30,46 @@ def stacked_text(df: DataFrame, columns: list[str]) -> DataFrame:
     return text.unpivot([], columns, "column", "value")
 
 
+def counted_levels(df: DataFrame, levels: dict[str, Column], by: Column | None = None) -> DataFrame:
+    """Rows per name and value of `levels`, as text: (column, value, n). With `by`, rows are
+    counted for each of its values too: (column, value, by, n).
+
+    Stacking the columns would turn every cell into a row of its own. Here the cells of a block of
+    rows are counted column by column, whole numbers as numbers, and only the counts are stacked.
+    """
+    names = list(levels)
+    rows = df.select(*[c.alias(f"_{i}") for i, c in enumerate(levels.values())], (F.lit(0) if by is None else by).alias("_by"))
+    plain = [f.name if isinstance(f.dataType, IntegralType) else F.col(f.name).cast("string").alias(f.name) for f in rows.schema]
+    limit, split = _BLOCK_BYTES, by is not None
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counted(block: pa.Table) -> Iterator[pa.RecordBatch]:
+            for i, name in enumerate(names):
+                if split:
+                    found = block.select([i, len(names)]).group_by([f"_{i}", "_by"], use_threads=False).aggregate([([], "count_all")])
+                    value, key, n = (found[c].combine_chunks() for c in (f"_{i}", "_by", "count_all"))
+                else:
+                    value, n = block[i].value_counts().flatten()
+                    key = pa.nulls(len(n))
+                yield pa.RecordBatch.from_arrays([pa.repeat(name, len(n)), value.cast(pa.string()), key.cast(pa.string()), n], names=["column", "value", "by", "n"])
+
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(b.nbytes for b in held) >= limit:
+                yield from counted(pa.Table.from_batches(held))
+                held = []
+        if held:
+            yield from counted(pa.Table.from_batches(held))
+
+    keys = ["column", "value", "by"] if split else ["column", "value"]
+    parts = rows.select(*plain).mapInArrow(count, "column string, value string, by string, n bigint")
+    return parts.groupBy(*keys).agg(F.sum("n").alias("n"))
+
+
 def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """Rows per level of each column, NULL counted as a level: (column, value, n)."""
-    return stacked_text(df, columns).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    return counted_levels(df, {c: F.col(c) for c in columns})
 
 
 def level_stats(counts: DataFrame) -> DataFrame:

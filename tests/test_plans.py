@@ -5,7 +5,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from tabloom.operators.profile import value_counts
+from tabloom.operators.collapse import collapse_levels
+from tabloom.operators.profile import counted_levels, value_counts
 from tabloom.operators.rank import row_number_within
 from tabloom.plans import listing, passengers, telemetry, upload
 
@@ -37,6 +38,26 @@ def test_value_counts_is_one_shuffle_and_partition_independent(spark, data_dir):
     assert text.count("Exchange hashpartitioning") <= 1
 
 
+def test_levels_are_counted_without_stacking_cells(spark):
+    rows = [(7, "a", 0.5, True, 1), (-7, "a", None, None, 0), (None, "", 1e20, True, 1), (7, None, float("nan"), False, None)] * 3
+    df = spark.createDataFrame(rows, "i bigint, s string, d double, b boolean, y int").repartition(2)
+    columns = ["i", "s", "d", "b"]
+    stacked = df.select(*[F.col(c).cast("string").alias(c) for c in columns], "y").unpivot(["y"], columns, "column", "value")
+    assert "Expand" not in plan(value_counts(df, columns))
+    assert sorted(map(str, value_counts(df, columns).collect())) == sorted(
+        str(r).replace("count=", "n=") for r in stacked.groupBy("column", "value").count().collect())
+    by = counted_levels(df, {c: F.col(c) for c in columns}, F.col("y")).select("column", "value", F.col("by").cast("int").alias("y"), "n")
+    assert sorted(map(str, by.collect())) == sorted(
+        str(r).replace("count=", "n=") for r in stacked.groupBy("column", "value", "y").count().collect())
+
+
+def test_whole_numbers_are_recoded_as_their_text(spark):
+    df = spark.createDataFrame([(5,), (-(2**63),), (12,), (None,)], "x bigint")
+    got = collapse_levels(df, {"x": ["5", "012", "x", str(-(2**63)), "9" * 30]}, ["x"], "other")
+    assert [r.x for r in got.collect()] == ["5", str(-(2**63)), "other", "other"]
+    assert "cast(x" not in plan(got).split("IN", 1)[0].split("CASE WHEN", 1)[1]
+
+
 def test_distributed_row_numbers_match_a_window(spark):
     from pyspark.sql import Window
 
