@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabloom.operators.profile import counted_levels
+
 # Keys that the levels of one pivot are spread over while its grid is built.
 _SPREAD = 64
 
@@ -35,8 +37,7 @@ def mutual_information(df: DataFrame, columns: list[str], label: str) -> DataFra
     together, NULL being a value. All columns are stacked and counted in one scan; the rest works on
     those counts. No rows give no output.
     """
-    text = df.select(*[F.col(c).cast("string").alias(c) for c in columns], F.col(label).alias("_y"))
-    cells = text.unpivot(["_y"], columns, "column", "value").groupBy("column", "value", "_y").agg(F.count(F.lit(1)).alias("_n"))
+    cells = counted_levels(df, {c: F.col(c) for c in columns}, F.col(label)).withColumnsRenamed({"by": "_y", "n": "_n"})
     # With n rows in all: gain = (sum of n log n over cells, less that over values and labels) / n + log n.
     bits = lambda n: n * F.log2(n)
     per_value = cells.groupBy("column", "value").agg(F.sum("_n").alias("_rows"), F.sum(bits(F.col("_n"))).alias("_cells"))
