@@ -126,6 +126,32 @@ def test_bins_of_numbers_are_learned_without_encoding_rows(spark):
     assert len(got.edges[0]) > 3 and str(got.edges[0]) == str(want.edges[0])
 
 
+def test_trees_are_fitted_from_columns_without_encoding_rows(spark):
+    from tabloom.ml import trees
+
+    df = _one_hot_rows(spark, 500)
+    encoded = Pipeline(stages=M.encoder_stages(["c", "d"], ["x"])).fit(df).transform(df).coalesce(1)
+    failing = F.when(F.raise_error(F.lit("a row was encoded")).isNull(), F.col("features"))
+    unread = encoded.withColumn("features", failing.alias("features", metadata=encoded.schema["features"].metadata))
+    for n in (1, 3):
+        want, _ = trees.grow(encoded, "y", "features", 4, 8, n, 5)
+        got, _ = trees.grow(unread, "y", "features", 4, 8, n, 5, ["x"], M.indexes(["c", "d"]))
+        assert [t.feature.tolist() for t in got] == [t.feature.tolist() for t in want]
+        assert [t.stats.tolist() for t in got] == [t.stats.tolist() for t in want]
+
+
+def test_trees_score_rows_by_the_columns_they_split_on(spark):
+    df = _one_hot_rows(spark, 800).withColumn("unused", F.lit("u"))
+    odd = spark.createDataFrame([(None, "2", 7.0, 0), ("3", None, float("nan"), 1), ("new", "2", None, 1)], "c string, d string, x double, y int")
+    rows = df.drop("unused").unionByName(odd).withColumn("unused", F.lit("u"))
+    for name in ("tree", "forest"):
+        fitted = M.fit(df, name, ["c", "d", "unused"], ["x"], "y")
+        mllib = fitted.transform(rows).select("c", "d", "x", "y", F.get(vector_to_array("probability"), 1).alias("p"))
+        unread = rows.withColumn("unused", F.raise_error(F.lit("a column without a split was read")).cast("string"))
+        ours = M.score(fitted, unread, "y", ["c", "d", "x"]).select("c", "d", "x", "y", "probability")
+        assert sorted(map(str, ours.collect())) == sorted(str(r).replace(", p=", ", probability=") for r in mllib.collect())
+
+
 def test_compared_models_are_those_fitted_alone(spark):
     df = _one_hot_rows(spark)
     counts = M.confusion(M.compare(df, df, ["c", "d"], ["x"], "y", []), "y", ["model"]).collect()
