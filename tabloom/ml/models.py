@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.ml.trees import CountedForestClassifier, CountedTreeClassifier, scored_by_splits
-from tabloom.operators.profile import value_counts
+from tabloom.operators.profile import stacked_text
 
 MODEL_NAMES = ("logistic", "tree", "forest")
 SPLIT_COLUMN = "split"
@@ -37,8 +37,9 @@ class CountedIndexer(StringIndexer):
 
     def _fit(self, dataset: DataFrame) -> StringIndexerModel:
         labels: dict[str, list] = {c: [] for c in self.getInputCols()}
-        for row in value_counts(dataset, self.getInputCols()).where("value IS NOT NULL").collect():
-            labels[row["column"]].append((-row["n"], row["value"].encode("utf-16-be"), row["value"]))
+        # Recoded columns have few levels: stacked, they are grouped faster than counted block by block.
+        for row in stacked_text(dataset, self.getInputCols()).where("value IS NOT NULL").groupBy("column", "value").count().collect():
+            labels[row["column"]].append((-row["count"], row["value"].encode("utf-16-be"), row["value"]))
         jvm, gateway = dataset.sparkSession._jvm, dataset.sparkSession.sparkContext._gateway
         ordered = gateway.new_array(jvm.java.lang.String, len(labels), 0)
         for i, found in enumerate(labels.values()):

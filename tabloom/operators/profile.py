@@ -30,28 +30,22 @@ def stacked_text(df: DataFrame, columns: list[str]) -> DataFrame:
     return text.unpivot([], columns, "column", "value")
 
 
-def counted_levels(df: DataFrame, levels: dict[str, Column], by: Column | None = None) -> DataFrame:
-    """Rows per name and value of `levels`, as text: (column, value, n). With `by`, rows are
-    counted for each of its values too: (column, value, by, n).
+def counted_levels(df: DataFrame, levels: dict[str, Column]) -> DataFrame:
+    """Rows per name and value of `levels`, as text: (column, value, n).
 
     Stacking the columns would turn every cell into a row of its own. Here the cells of a block of
     rows are counted column by column, whole numbers as numbers, and only the counts are stacked.
     """
     names = list(levels)
-    rows = df.select(*[c.alias(f"_{i}") for i, c in enumerate(levels.values())], (F.lit(0) if by is None else by).alias("_by"))
+    rows = df.select(*[c.alias(f"_{i}") for i, c in enumerate(levels.values())])
     plain = [f.name if isinstance(f.dataType, IntegralType) else F.col(f.name).cast("string").alias(f.name) for f in rows.schema]
-    limit, split = _BLOCK_BYTES, by is not None
+    limit = _BLOCK_BYTES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted(block: pa.Table) -> Iterator[pa.RecordBatch]:
             for i, name in enumerate(names):
-                if split:
-                    found = block.select([i, len(names)]).group_by([f"_{i}", "_by"], use_threads=False).aggregate([([], "count_all")])
-                    value, key, n = (found[c].combine_chunks() for c in (f"_{i}", "_by", "count_all"))
-                else:
-                    value, n = block[i].value_counts().flatten()
-                    key = pa.nulls(len(n))
-                yield pa.RecordBatch.from_arrays([pa.repeat(name, len(n)), value.cast(pa.string()), key.cast(pa.string()), n], names=["column", "value", "by", "n"])
+                value, n = block[i].value_counts().flatten()
+                yield pa.RecordBatch.from_arrays([pa.repeat(name, len(n)), value.cast(pa.string()), n], names=["column", "value", "n"])
 
         held: list[pa.RecordBatch] = []
         for batch in batches:
@@ -62,9 +56,8 @@ def counted_levels(df: DataFrame, levels: dict[str, Column], by: Column | None =
         if held:
             yield from counted(pa.Table.from_batches(held))
 
-    keys = ["column", "value", "by"] if split else ["column", "value"]
-    parts = rows.select(*plain).mapInArrow(count, "column string, value string, by string, n bigint")
-    return parts.groupBy(*keys).agg(F.sum("n").alias("n"))
+    parts = rows.select(*plain).mapInArrow(count, "column string, value string, n bigint")
+    return parts.groupBy("column", "value").agg(F.sum("n").alias("n"))
 
 
 def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
